@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.ranking import both_ends
 from ledgerline.session import job_folder
+from ledgerline.sources.files import write_csv
 from ledgerline.sources.tables import read_table
 
 # Date format of each feed, and the school year written for a feed that
@@ -163,8 +164,7 @@ REPORT_SCHEMA = T.StructType(
 
 def export_report(report: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the rating report as CSV with a header, replacing earlier output."""
-    out = report.coalesce(1) if single_file else report
-    out.write.mode("overwrite").option("header", True).csv(path)
+    write_csv(report, path, single_file=single_file)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
