@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.ranking import both_ends
+from ledgerline.operators.relational import gap_below_max
 from ledgerline.session import job_folder
 from ledgerline.sources.files import write_csv
 from ledgerline.sources.tables import read_table
@@ -116,11 +117,7 @@ def enrollment_by_year(att: DataFrame) -> DataFrame:
 def enrollment_gap_to_peak(att: DataFrame) -> DataFrame:
     """Each year's enrolment total and its gap below the peak year's total."""
     yearly = enrollment_by_year(att).filter(F.col("enrollment").isNotNull())
-    # One row per school year: the un-partitioned window sees a handful of rows.
-    peak = F.max("enrollment").over(Window.partitionBy())
-    return yearly.select(
-        "school_year", "enrollment", (peak - F.col("enrollment")).alias("delta")
-    )
+    return gap_below_max(yearly, "enrollment", "delta").select("school_year", "enrollment", "delta")
 
 
 def rating_band(percentage: Column) -> Column:

@@ -124,11 +124,21 @@ def item_revenue(
     Totals are folded per rental before the join and per item after it.
     """
     by = by or []
-    keyed = distinct_payments(payments).filter(
+    keyed = payments.filter(
         F.col("amount").isNotNull() & F.col("rental_id").isNotNull()
-    ).select("rental_id", "amount", *by)
-    key_names = [f.name for f in keyed.schema.fields if f.name not in ("rental_id", "amount")]
-    per_rental = keyed.groupBy("rental_id", *key_names).agg(F.sum("amount").alias("amount"))
+    ).select("rental_id", "payment_id", "amount", *by)
+    key_names = [
+        f.name for f in keyed.schema.fields if f.name not in ("rental_id", "payment_id", "amount")
+    ]
+    # Copies of a payment share its rental, and rental ids are not skewed: one
+    # shuffle by rental_id serves both the de-duplication and the per-rental sum.
+    per_rental = (
+        keyed.repartition("rental_id")
+        .groupBy("rental_id", "payment_id", *key_names)
+        .agg(F.first("amount").alias("amount"))
+        .groupBy("rental_id", *key_names)
+        .agg(F.sum("amount").alias("amount"))
+    )
     links = current_rentals(rentals).select("rental_id", "inventory_id")
     return (
         per_rental.join(links, "rental_id")
@@ -412,6 +422,22 @@ def staff_list(staff: DataFrame) -> DataFrame:
     )
 
 
+def customer_list(renters: DataFrame) -> DataFrame:
+    """Renters with name, address, zip code, phone, city, country, notes and store.
+
+    notes is 'active' for renters flagged active, otherwise ''.
+    """
+    return renters.select(
+        F.col("customer_id").alias("id"),
+        full_name(F.col("first_name"), F.col("last_name")).alias("name"),
+        "address",
+        F.col("postal_code").alias("zip_code"),
+        "phone", "city", "country",
+        F.when(F.col("activebool"), F.lit("active")).otherwise(F.lit("")).alias("notes"),
+        F.col("store_id").alias("sid"),
+    )
+
+
 def write_current_state(rentals: DataFrame, path: str) -> None:
     """Replace the current-state table at ``path``; reruns give the same table."""
     current_rentals(rentals).write.mode("overwrite").parquet(path)
@@ -507,6 +533,10 @@ def staff_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff_list(*_t(spark, tables_dir, "staff"))
 
 
+def customer_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_list(*_t(spark, tables_dir, "renters"))
+
+
 # --- DuckDB statements of the same results, used by the tests ---------------------
 
 CURRENT_RENTALS_SQL = """
@@ -693,3 +723,10 @@ SELECT staff_id AS id, first_name || ' ' || last_name AS name, address, phone, c
        store_id AS sid
 FROM staff
 """
+
+CUSTOMER_LIST_SQL = """
+SELECT customer_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code,
+       phone, city, country, CASE WHEN activebool THEN 'active' ELSE '' END AS notes,
+       store_id AS sid
+FROM renters
+"""

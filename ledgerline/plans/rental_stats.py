@@ -79,3 +79,12 @@ def renter_heavy_hitters_approx_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def rental_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rental_sample(read_table(spark, tables_dir, "rentals"))
+
+
+# Counts are exact, so the report is exactly the renters at or above phi * N.
+HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT * FROM rentals
+           QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1)
+SELECT customer_id, count(*) AS rentals_estimate FROM c GROUP BY customer_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
+"""

@@ -27,6 +27,7 @@ CASES = [
     (R.film_list_capitalized_job, R.FILM_LIST_CAPITALIZED_SQL),
     (R.actor_info_job, R.ACTOR_INFO_SQL),
     (R.staff_list_job, R.STAFF_LIST_SQL),
+    (R.customer_list_job, R.CUSTOMER_LIST_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
