@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.hours import is_open, text_for_weekday
+from ledgerline.functions.hours import open_in_week, weekly_ranges
 from ledgerline.operators.ranking import top_k
 from ledgerline.session import cut_lineage
 
@@ -232,23 +232,24 @@ def opening_hours_check(
 ) -> DataFrame:
     """Whether each place is open at each instant.
 
-    The output has one row per place and instant.  When the instants table
-    is within MAX_BROADCAST_INSTANTS rows (counted first), it is broadcast
-    and each place partition emits its own rows.  Beyond that, both sides are
-    spread over a grid of buckets, so each task pairs one slice of places
-    with one slice of instants.
+    Each place's week is parsed once into seven ranges, so the per-pair work
+    is a lookup and two comparisons.  The output has one row per place and
+    instant.  When the instants table is within MAX_BROADCAST_INSTANTS rows
+    (counted first), it is broadcast and each place partition emits its own
+    rows.  Beyond that, both sides are spread over a grid of buckets, so each
+    task pairs one slice of places with one slice of instants.
     """
     week = [F.col(c) for c in WEEKDAY_COLUMNS] + [F.lit("Closed")]
-    cols = [key, *WEEKDAY_COLUMNS]
+    parsed = places.select(key, weekly_ranges(week).alias("_week"))
     n = instants.count() if grid is None else None
     if grid is None and n <= MAX_BROADCAST_INSTANTS:
         # The result is every (place, instant) pair by definition.  With the
         # counted instants broadcast, each place partition emits its own pairs
         # and the place side is never shuffled.
-        pairs = places.select(*cols).crossJoin(F.broadcast(instants.select(instant)))
+        pairs = parsed.crossJoin(F.broadcast(instants.select(instant)))
     else:
         g = grid or 64
-        left = places.select(*cols, F.pmod(F.xxhash64(key), F.lit(g)).alias("_row")).withColumn(
+        left = parsed.withColumn("_row", F.pmod(F.xxhash64(key), F.lit(g))).withColumn(
             "_col", F.explode(F.sequence(F.lit(0), F.lit(g - 1)))
         )
         right = instants.select(instant, F.pmod(F.xxhash64(instant), F.lit(g)).alias("_col")).withColumn(
@@ -256,9 +257,7 @@ def opening_hours_check(
         )
         pairs = left.join(right, ["_row", "_col"])
     ts = F.col(instant)
-    return pairs.select(
-        key, ts.alias("instant"), is_open(text_for_weekday(ts, week), ts).alias("is_open")
-    )
+    return pairs.select(key, ts.alias("instant"), open_in_week(F.col("_week"), ts).alias("is_open"))
 
 
 # --- orders, books, words, intervals ----------------------------------------------
@@ -306,11 +305,20 @@ def top_rated_counts(books: DataFrame, mode: str = "plain", min_rating: int = 5)
     )
 
 
-def word_frequency(lines: DataFrame, pattern: str = "^[a-z]+", col: str = "value") -> DataFrame:
-    """Word counts: split on single spaces, lower-case, keep the leading match of ``pattern``."""
-    tokens = lines.select(F.explode(F.split(F.col(col), " ", -1)).alias("token"))
-    words = tokens.select(F.regexp_extract(F.lower("token"), pattern, 0).alias("word"))
-    return words.filter(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_frequency(lines: DataFrame, letters: str = "a-z", col: str = "value") -> DataFrame:
+    """Word counts over lines split on single spaces.
+
+    Each space-separated token is lower-cased and its word is the longest
+    prefix of ``letters``; tokens without one give no word.  One regular
+    expression over the lower-cased line finds exactly those prefixes (a
+    letter run that starts the line or follows a space), so no row is made
+    for tokens that are not words.
+    """
+    pattern = f"(?:^| )([{letters}]+)"
+    words = lines.select(
+        F.explode(F.regexp_extract_all(F.lower(F.col(col)), F.lit(pattern), 1)).alias("word")
+    )
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words(freq: DataFrame, k: int = 20) -> DataFrame:
@@ -337,16 +345,14 @@ def interval_midpoint(limits: DataFrame, times: int = 60, mode: str = "normal")
     Mode 'noob' stops after renaming; 'normal' adds avg, lcl2 and ucl2;
     'full' adds them and then drops them again.
     """
-    df = replicate(limits, times).withColumnsRenamed(
-        {"Lower Confidence Limit": "lcl", "Upper Confidence Limit": "ucl"}
-    )
-    if mode == "noob":
-        return df
-    df = df.withColumns({
-        "avg": (F.col("lcl") + F.col("ucl")) / 2,
-        "lcl2": F.col("lcl"),
-        "ucl2": F.col("ucl"),
-    })
-    if mode == "full":
-        df = df.drop("avg", "ucl2", "lcl2")
-    return df
+    # Columns are derived once per input row, then the rows are replicated.
+    df = limits.withColumnsRenamed({"Lower Confidence Limit": "lcl", "Upper Confidence Limit": "ucl"})
+    if mode != "noob":
+        df = df.withColumns({
+            "avg": (F.col("lcl") + F.col("ucl")) / 2,
+            "lcl2": F.col("lcl"),
+            "ucl2": F.col("ucl"),
+        })
+        if mode == "full":
+            df = df.drop("avg", "ucl2", "lcl2")
+    return replicate(df, times)

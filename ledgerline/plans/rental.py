@@ -263,11 +263,11 @@ def rewards_report(
     if min_count <= 0 or Decimal(min_amount) <= 0:
         raise ValueError("min_count and min_amount must both be greater than zero")
     first = F.trunc(F.add_months(F.lit(today), -months_back), "month")
-    last = F.last_day(first)
-    day = F.to_date("payment_date")
+    start = first.cast("timestamp_ntz")
+    end = F.add_months(first, 1).cast("timestamp_ntz")
+    # A half-open timestamp range folds to constants and reaches the Parquet scan.
     per_customer = (
-        distinct_payments(payments)
-        .filter((day >= first) & (day <= last))
+        distinct_payments(payments.filter((F.col("payment_date") >= start) & (F.col("payment_date") < end)))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
         .filter(
