@@ -55,52 +55,6 @@ def orphan_keys(
     )
 
 
-def orphan_keys_all(
-    references: Sequence[tuple[str, str, str, str]], tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """``orphan_keys`` for many references at once.
-
-    Each child table is scanned once for all of its referencing columns
-    (one exploded row per reference and key), the counts for every
-    reference are folded in one partial aggregation, and one anti join
-    against the tagged parent keys finds the orphans.
-    """
-    refs = list(references)
-    children: dict[str, list[int]] = {}
-    for i, (child, _, _, _) in enumerate(refs):
-        children.setdefault(child, []).append(i)
-    pairs = []
-    for child, ids in children.items():
-        tagged = [
-            F.struct(F.lit(i).alias("ref"), F.col(refs[i][1]).cast("bigint").alias("key_value"))
-            for i in ids
-        ]
-        pairs.append(tables[child].select(F.explode(F.array(*tagged)).alias("p")).select("p.*"))
-    child_counts = (
-        union_all(pairs)
-        .filter(F.col("key_value").isNotNull())
-        .groupBy("ref", "key_value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    parent_keys = union_all(
-        [
-            tables[parent].select(
-                F.lit(i).alias("ref"), F.col(pcol).cast("bigint").alias("key_value")
-            )
-            for i, (_, _, parent, pcol) in enumerate(refs)
-        ]
-    ).distinct()
-    orphans = child_counts.join(parent_keys, ["ref", "key_value"], "left_anti")
-    names = F.array(*[F.lit(c) for c, _, _, _ in refs])
-    cols = F.array(*[F.lit(cc) for _, cc, _, _ in refs])
-    return orphans.select(
-        F.get(names, F.col("ref")).alias("child_table"),
-        F.get(cols, F.col("ref")).alias("child_column"),
-        "key_value",
-        "rows",
-    )
-
-
 def rule_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule with the number of rows breaking it, in a single scan."""
     names = list(rules)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.hours import open_in_week, weekly_ranges
 from ledgerline.operators.ranking import top_k
+from ledgerline.operators.relational import spread
 from ledgerline.session import cut_lineage
 
 # --- population -------------------------------------------------------------------
@@ -240,7 +241,11 @@ def opening_hours_check(
     task pairs one slice of places with one slice of instants.
     """
     week = [F.col(c) for c in WEEKDAY_COLUMNS] + [F.lit("Closed")]
-    parsed = places.select(key, weekly_ranges(week).alias("_week"))
+    # The exchange materialises each place's parsed week once (generated code
+    # would otherwise re-evaluate it inside the pair loop) and spreads the
+    # places over every core; a count-based repartition is not coalesced.
+    spread = max(places.rdd.getNumPartitions(), places.sparkSession.sparkContext.defaultParallelism)
+    parsed = places.select(key, weekly_ranges(week).alias("_week")).repartition(spread)
     n = instants.count() if grid is None else None
     if grid is None and n <= MAX_BROADCAST_INSTANTS:
         # The result is every (place, instant) pair by definition.  With the
@@ -306,16 +311,16 @@ def top_rated_counts(books: DataFrame, mode: str = "plain", min_rating: int = 5)
 
 
 def word_frequency(lines: DataFrame, letters: str = "a-z", col: str = "value") -> DataFrame:
-    """Word counts over lines split on single spaces.
+    """Word counts over text split on single spaces (and on line breaks).
 
-    Each space-separated token is lower-cased and its word is the longest
-    prefix of ``letters``; tokens without one give no word.  One regular
-    expression over the lower-cased line finds exactly those prefixes (a
-    letter run that starts the line or follows a space), so no row is made
-    for tokens that are not words.
+    Each token is lower-cased and its word is the longest prefix of
+    ``letters``; tokens without one give no word.  One regular expression
+    over the lower-cased text finds exactly those prefixes (a letter run that
+    starts the text or follows a space or line break), so no row is made for
+    tokens that are not words, and multi-line texts count like their lines.
     """
-    pattern = f"(?:^| )([{letters}]+)"
-    words = lines.select(
+    pattern = f"(?:^|[ \\r\\n])([{letters}]+)"
+    words = spread(lines).select(
         F.explode(F.regexp_extract_all(F.lower(F.col(col)), F.lit(pattern), 1)).alias("word")
     )
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

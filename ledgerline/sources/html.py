@@ -15,6 +15,8 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ledgerline.operators.relational import spread
+
 _SPACE = re.compile(r"\s+")
 
 RECORD_SCHEMA = (
@@ -159,4 +161,4 @@ def extract_table_records(pages: DataFrame, table_id: str) -> DataFrame:
                 columns=["page_id", "url", "title", "prize_codes", "prize_order", "row_position"],
             ).astype({"page_id": "int64", "row_position": "int32"})
 
-    return pages.select("page_id", "url", "html").mapInPandas(parse, RECORD_SCHEMA)
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(parse, RECORD_SCHEMA)

@@ -167,3 +167,12 @@ def test_shipment_counts_are_separate(spark):
     c = A.shipment_counts(docs).first()
     assert (c.lines, c.shipments) == (3, 2)
     assert A.shipment_lines(docs).count() == 3
+
+
+def test_multi_line_texts_count_like_their_lines(spark):
+    text = "Alpha beta\r\ngamma alpha\rdelta\n\nbeta's"
+    whole = spark.createDataFrame([(text,)], "value string")
+    lines = A.lines_of(spark.createDataFrame([(text,)], "text string"))
+    assert sorted(A.word_frequency(whole).collect()) == sorted(A.word_frequency(lines).collect())
+    got = {r.word: r["count"] for r in A.word_frequency(whole).collect()}
+    assert got == {"alpha": 2, "beta": 2, "gamma": 1, "delta": 1}

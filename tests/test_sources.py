@@ -96,3 +96,33 @@ def test_like_filter_runs_in_database(spark):
     assert sorted(r.film_id for r in got.collect()) == [1, 3]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "LIKE" in plan or "like" in plan.lower()
+
+
+def test_multiline_json_documents(spark):
+    path = _scratch() + "/docs.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[\n {"a": 1,\n  "b": {"c.d": "x", "@type": "T"}},\n {"a": 2, "b": {"c.d": null}}\n]\n')
+    df = files.read_json(spark, path, multiline=True)
+    got = sorted((r.a, r.b["c.d"], r.b["@type"]) for r in df.collect())
+    assert got == [(1, "x", "T"), (2, None, None)]
+
+
+def test_text_glob_reads_all_line_breaks(spark):
+    folder = _scratch()
+    with open(f"{folder}/docs_en.txt", "wb") as f:
+        f.write(b"one\r\ntwo\rthree\n\nfour\n")
+    with open(f"{folder}/docs_fr.txt", "wb") as f:
+        f.write("café\n".encode("utf-8"))
+    with open(f"{folder}/other.csv", "wb") as f:
+        f.write(b"not,this\n")
+    got = sorted(r.value for r in files.read_text(spark, f"{folder}/docs_*.txt").collect())
+    assert got == ["", "café", "four", "one", "three", "two"]
+
+
+def test_database_loads_replace(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    people = spark.createDataFrame([(1, "Ann", "Lee"), (2, "Bo", None)],
+                                   "id long, first_name string, last_name string")
+    D.load_people(spark, people, url)
+    got = D.load_people(spark, people, url).collect()
+    assert sorted((r.id, r.full_name) for r in got) == [(1, "Ann, Lee"), (2, None)]
