@@ -339,9 +339,13 @@ def lines_of(texts: DataFrame, col: str = "text") -> DataFrame:
 
 
 def replicate(df: DataFrame, times: int) -> DataFrame:
-    """``times + 1`` copies of every row, generated per row in one scan."""
+    """``times + 1`` copies of every row, generated per row in one scan.
+
+    The fan-out is spread over every core first when the input has few
+    partitions.
+    """
     copies = F.explode(F.sequence(F.lit(0), F.lit(times)))
-    return df.select("*", copies.alias("_copy")).drop("_copy")
+    return spread(df).select("*", copies.alias("_copy")).drop("_copy")
 
 
 def interval_midpoint(limits: DataFrame, times: int = 60, mode: str = "normal") -> DataFrame:

@@ -30,6 +30,7 @@ def test_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
+# A made-up results page: loose markup, omitted end tags, a decoy table and comment.
 PAGE = """<html><body><table id="other"><tr><td>X</td><td>1</td><td>1</td></tr></table>
 <!-- a long comment <table id="results0"> -->
 <table id="results0"><tr><th>Prize</th><th>Numbers</th><th>#</th></tr>
