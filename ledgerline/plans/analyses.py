@@ -18,6 +18,7 @@ from ledgerline.functions.hours import open_in_week, weekly_ranges
 from ledgerline.operators.ranking import top_k
 from ledgerline.operators.relational import spread
 from ledgerline.session import cut_lineage
+from ledgerline.sources.files import write_csv
 
 # --- population -------------------------------------------------------------------
 
@@ -218,6 +219,17 @@ def shipment_counts(shipments: DataFrame) -> DataFrame:
     )
 
 
+def export_shipment_lines(shipments: DataFrame, path: str) -> dict[str, int]:
+    """Write the flattened book lines as headed CSV (replacing earlier output).
+
+    Returns the side report: book lines and shipment documents, counted
+    separately in one aggregate.
+    """
+    write_csv(shipment_lines(shipments), path)
+    counts = shipment_counts(shipments).first()
+    return {"lines": counts["lines"], "shipments": counts["shipments"]}
+
+
 # --- opening hours ----------------------------------------------------------------
 
 WEEKDAY_COLUMNS = [

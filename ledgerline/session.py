@@ -13,6 +13,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings the jobs are designed for; pass them to the session builder.
+RECOMMENDED_SETTINGS = {
+    # re-plan at run time: coalesce small shuffles, split skewed join partitions,
+    # switch to broadcast joins for sides measured small
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # streaming state (seen payment ids) can outgrow memory: keep it in RocksDB
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # timestamps in the tables carry no zone
+    "spark.sql.session.timeZone": "UTC",
+    # Windows-1252 and other Java charsets for legacy CSV files
+    "spark.sql.legacy.javaCharsets": "true",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder configured as ``spark.checkpoint.dir``."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import pytest
-
 from ledgerline.plans import ml as M
 from tests.conftest import assert_same
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import catalog as C
 from ledgerline.plans import store_checks as S
