@@ -28,9 +28,10 @@ def frequent_items(df: DataFrame, key: str, phi: float, count_col: str = "estima
 
     Counts come from a partial aggregation (each task folds its rows per key
     before the shuffle), so the error bound is zero and a key holding a large
-    share of the rows never concentrates raw rows in one task.  The total is
-    a scalar subquery, computed once.
+    share of the rows never concentrates raw rows in one task.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    # The total is summed from the per-key counts, so the subquery reuses
+    # their shuffle instead of reading the input again.
+    total = counts.select(F.sum(count_col)).scalar()
     return counts.filter(F.col(count_col) >= F.lit(phi) * total)
