@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,14 +86,17 @@ def embedding_forest(embeddings: DataFrame, seed: int = 40) -> ForestResult:
     return fit_forest(rows, "label", "features", ["vec_id"], seed)
 
 
+def assemble_lags(df: DataFrame, out: str = "features") -> DataFrame:
+    """Concatenate the lag1 and lag2 vectors into one feature vector."""
+    vectors = df.withColumns({"_lag1": array_to_vector("lag1"), "_lag2": array_to_vector("lag2")})
+    assembler = VectorAssembler(inputCols=["_lag1", "_lag2"], outputCol=out)
+    return assembler.transform(vectors).drop("_lag1", "_lag2")
+
+
 def draw_examples(draws: DataFrame, tier_position: int = 0) -> DataFrame:
     """Lagged draws as examples: features lag1 ++ lag2, label the code at a position."""
-    lagged = lag_features(draws)
-    return lagged.select(
-        "province_code", "draw_date",
-        F.get("codes", tier_position).alias("label"),
-        array_to_vector(F.concat("lag1", "lag2")).alias("features"),
-    )
+    lagged = lag_features(draws).withColumn("label", F.get("codes", tier_position))
+    return assemble_lags(lagged).select("province_code", "draw_date", "label", "features")
 
 
 def predict_next(draws: DataFrame, seed: int = 40) -> tuple[ForestResult, DataFrame]:
@@ -116,8 +119,8 @@ def predict_next(draws: DataFrame, seed: int = 40) -> tuple[ForestResult, DataFr
             F.count(F.lit(1)).alias("_n"),
         )
         .filter(F.col("_n") == 2)
-        .select("province_code", array_to_vector(F.concat("lag1", "lag2")).alias("features"))
     )
+    latest = assemble_lags(latest).select("province_code", "features")
     predictions = result.predict(latest).select("province_code", "predicted")
     return result, predictions
 

@@ -153,6 +153,33 @@ def delete_set_null(
     return remaining, updated, union_all(counts)
 
 
+def cascade_key_changes(child: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """Apply parent key changes (old_key, new_key) to a child's referencing column.
+
+    Changes should hold one row per old key; unchanged rows pass through.
+    """
+    mapped = changes.select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new"))
+    joined = child.join(mapped, F.col(column) == F.col("_old"), "left")
+    new_value = F.when(F.col("_old").isNotNull(), F.col("_new")).otherwise(F.col(column))
+    return joined.withColumn(column, new_value.cast(child.schema[column].dataType)).select(
+        *child.columns
+    )
+
+
+def blocked_deletes(deleted: DataFrame, key: str, children: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """For a restricting reference: parent keys that cannot be deleted, with the child rows holding them."""
+    parts = []
+    for name, (df, col) in children.items():
+        holders = (
+            df.filter(F.col(col).isNotNull())
+            .groupBy(F.col(col).alias(key))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .join(deleted.select(key).distinct(), key, "left_semi")
+        )
+        parts.append(holders.select(key, F.lit(name).alias("child_table"), "rows"))
+    return union_all(parts)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the table at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

@@ -100,3 +100,13 @@ def test_term_vector_positions(spark):
     assert got[(1, "dreams")] == [4, 10]
     assert got[(1, "2")] == [9]
     assert (1, "the") not in got and all(k[0] == 1 for k in got)
+
+
+def test_cascade_and_restrict(spark):
+    staff = spark.createDataFrame([(1, 1), (2, 2), (3, None)], "staff_id int, store_id int")
+    changes = spark.createDataFrame([(2, 20)], "old_key int, new_key int")
+    got = sorted((r.staff_id, r.store_id) for r in S.cascade_key_changes(staff, "store_id", changes).collect())
+    assert got == [(1, 1), (2, 20), (3, None)]
+    deleted = spark.createDataFrame([(1,), (9,)], "store_id int")
+    blocked = S.blocked_deletes(deleted, "store_id", {"staff": (staff, "store_id")}).collect()
+    assert [(r.store_id, r.child_table, r.rows) for r in blocked] == [(1, "staff", 1)]
