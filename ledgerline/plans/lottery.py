@@ -213,6 +213,32 @@ def lag_features(draws: DataFrame) -> DataFrame:
     )
 
 
+def code_gaps(draws: DataFrame) -> DataFrame:
+    """For each province and code: the last draw showing it and the draws since.
+
+    Draws are numbered within their province by date (a window bounded by the
+    draw calendar); codes are then folded per (province, code) with plain
+    aggregates, and the province's latest draw number comes from a small
+    per-province aggregate.
+    """
+    w = Window.partitionBy("province_code").orderBy("draw_date")
+    numbered = draws.select(
+        "province_code", "draw_date", "numbers", F.row_number().over(w).alias("draw_no")
+    )
+    latest = numbered.groupBy("province_code").agg(F.max("draw_no").alias("last_no"))
+    seen = numbered.select(
+        "province_code", "draw_date", "draw_no", F.explode(F.array_distinct("numbers")).alias("number")
+    ).groupBy("province_code", "number").agg(
+        F.max("draw_no").alias("seen_no"),
+        F.max("draw_date").alias("last_seen"),
+        F.count(F.lit(1)).alias("draws_with_code"),
+    )
+    return seen.join(latest, "province_code").select(
+        "province_code", "number", "last_seen", "draws_with_code",
+        (F.col("last_no") - F.col("seen_no")).cast("bigint").alias("draws_since"),
+    )
+
+
 def train_test_split(
     draws: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 40
 ) -> DataFrame:
@@ -267,6 +293,10 @@ def draw_lag_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_features(_draws(spark, tables_dir)).drop("codes")
 
 
+def draw_code_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return code_gaps(_draws(spark, tables_dir))
+
+
 def draw_train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_test_split(_draws(spark, tables_dir))
 
@@ -344,3 +374,17 @@ l AS (
 SELECT province_code, draw_date, vector AS numbers, lag1, lag2 FROM l
 WHERE vector IS NOT NULL AND lag1 IS NOT NULL AND lag2 IS NOT NULL
 """
+
+CODE_GAPS_SQL = f"""
+WITH n AS (SELECT province_code, draw_date, numbers,
+                  row_number() OVER (PARTITION BY province_code ORDER BY draw_date) AS draw_no
+           FROM ({DRAW_ASSEMBLE_SQL}) d),
+l AS (SELECT province_code, max(draw_no) AS last_no FROM n GROUP BY province_code),
+s AS (SELECT province_code, number, max(draw_no) AS seen_no, max(draw_date) AS last_seen,
+             count(*) AS draws_with_code
+      FROM (SELECT province_code, draw_date, draw_no, unnest(list_distinct(numbers)) AS number FROM n) x
+      GROUP BY province_code, number)
+SELECT s.province_code, s.number, s.last_seen, s.draws_with_code,
+       CAST(l.last_no - s.seen_no AS BIGINT) AS draws_since
+FROM s JOIN l ON s.province_code = l.province_code
+"""

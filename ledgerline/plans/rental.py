@@ -165,6 +165,35 @@ def sales_by_film_category(
     )
 
 
+def actor_revenue(
+    payments: DataFrame, rentals: DataFrame, inventory: DataFrame, film_actor: DataFrame,
+    actors: DataFrame,
+) -> DataFrame:
+    """Exact payment totals of each actor's films, for every actor (0 when none).
+
+    Payments are folded per film before the join to the cast, so the fan-out
+    to several actors per film multiplies film totals, not payments.
+    """
+    per_film = (
+        item_revenue(payments, rentals)
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    cast = one_per_key(film_actor.select("actor_id", "film_id"), ["actor_id", "film_id"])
+    per_actor = cast.join(per_film, "film_id").groupBy("actor_id").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("films")
+    )
+    zero = F.lit(Decimal("0.00")).cast(MONEY)
+    return actors.select("actor_id", "first_name", "last_name").join(
+        per_actor, "actor_id", "left"
+    ).select(
+        "actor_id", "first_name", "last_name",
+        F.coalesce("films", F.lit(0)).cast("bigint").alias("films_with_sales"),
+        F.coalesce(F.col("amount").cast(MONEY), zero).alias("total_sales"),
+    )
+
+
 def _store_labels(stores: DataFrame, staff: DataFrame) -> DataFrame:
     managers = staff.select(
         F.col("staff_id").alias("manager_staff_id"),
@@ -533,6 +562,12 @@ def staff_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff_list(*_t(spark, tables_dir, "staff"))
 
 
+def actor_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return actor_revenue(
+        *_t(spark, tables_dir, "payments", "rentals", "inventory", "film_actor", "actors")
+    )
+
+
 def customer_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_list(*_t(spark, tables_dir, "renters"))
 
@@ -730,3 +765,14 @@ SELECT customer_id AS id, first_name || ' ' || last_name AS name, address, posta
        store_id AS sid
 FROM renters
 """
+
+ACTOR_REVENUE_SQL = f"""
+WITH pf AS (SELECT i.film_id, sum(p.amount) AS amount FROM {_LINKED_PAYMENTS}
+            WHERE p.amount IS NOT NULL GROUP BY i.film_id),
+pa AS (SELECT fa.actor_id, sum(pf.amount) AS amount, count(*) AS films
+       FROM (SELECT DISTINCT actor_id, film_id FROM film_actor) fa
+       JOIN pf ON pf.film_id = fa.film_id GROUP BY fa.actor_id)
+SELECT a.actor_id, a.first_name, a.last_name, CAST(coalesce(pa.films, 0) AS BIGINT) AS films_with_sales,
+       CAST(coalesce(pa.amount, 0) AS DECIMAL(18, 2)) AS total_sales
+FROM actors a LEFT JOIN pa ON pa.actor_id = a.actor_id
+"""

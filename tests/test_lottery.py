@@ -16,6 +16,7 @@ CASES = [
     (L.draw_hot_cold_job, L.HOT_COLD_SQL),
     (L.draw_prize_tiers_job, L.PRIZE_TIERS_SQL),
     (L.draw_lag_features_job, L.LAG_FEATURES_SQL),
+    (L.draw_code_gaps_job, L.CODE_GAPS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -28,6 +28,7 @@ CASES = [
     (R.actor_info_job, R.ACTOR_INFO_SQL),
     (R.staff_list_job, R.STAFF_LIST_SQL),
     (R.customer_list_job, R.CUSTOMER_LIST_SQL),
+    (R.actor_revenue_job, R.ACTOR_REVENUE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
