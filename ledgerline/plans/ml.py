@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -57,8 +58,13 @@ def split_rows(df: DataFrame, keys: list[str], seed: int = 40, weights=(0.8, 0.2
 def fit_forest(
     examples: DataFrame, label: str, features: str, keys: list[str], seed: int = 40
 ) -> ForestResult:
-    """Fit indexer + forest + decoder on the train split and score the test split."""
-    split = split_rows(examples, keys, seed)
+    """Fit indexer + forest + decoder on the train split and score the test split.
+
+    The split examples are kept in memory (spilling to disk) while the indexer,
+    the forest and the two metrics read them; the returned predictions
+    recompute from lineage when used later.
+    """
+    split = split_rows(examples, keys, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     indexer = StringIndexer(inputCol=label, outputCol="label_index", handleInvalid="skip",
@@ -71,8 +77,11 @@ def fit_forest(
     model = PipelineModel(stages=[*fitted.stages, decode])
     scored = model.transform(test)
     ev = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction")
-    accuracy = ev.evaluate(scored, {ev.metricName: "accuracy"}) if scored.head(1) else 0.0
-    f1 = ev.evaluate(scored, {ev.metricName: "weightedFMeasure"}) if scored.head(1) else 0.0
+    accuracy = f1 = 0.0
+    if scored.head(1):
+        accuracy = ev.evaluate(scored, {ev.metricName: "accuracy"})
+        f1 = ev.evaluate(scored, {ev.metricName: "weightedFMeasure"})
+    split.unpersist()
     return ForestResult(model, scored, accuracy, f1)
 
 
