@@ -262,24 +262,23 @@ def customer_balance(
         F.lit(0),
     )
     late = F.when(F.col("return_date").isNotNull(), overdue).otherwise(F.lit(0))
-    fees = rented.groupBy("customer_id").agg(
-        (F.sum("rental_rate") + F.sum(late).cast(MONEY)).alias("fees")
+    # Charges and payments meet in one aggregation per renter (partial
+    # aggregation folds a busy renter's rows before the shuffle), then one
+    # join to the renters table.
+    charges = rented.select(
+        "customer_id", (F.col("rental_rate") + late.cast(MONEY)).cast(MONEY).alias("delta")
     )
-    paid = (
+    credits = (
         distinct_payments(payments)
         .filter(F.col("amount").isNotNull() & (F.col("payment_date") <= cutoff))
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("paid"))
+        .select("customer_id", (-F.col("amount")).cast(MONEY).alias("delta"))
+    )
+    per_renter = charges.unionByName(credits).groupBy("customer_id").agg(
+        F.sum("delta").alias("balance")
     )
     zero = F.lit(Decimal("0.00")).cast(MONEY)
-    return (
-        renters.select("customer_id")
-        .join(fees, "customer_id", "left")
-        .join(paid, "customer_id", "left")
-        .select(
-            "customer_id",
-            (F.coalesce("fees", zero) - F.coalesce("paid", zero)).cast(MONEY).alias("balance"),
-        )
+    return renters.select("customer_id").join(per_renter, "customer_id", "left").select(
+        "customer_id", F.coalesce(F.col("balance").cast(MONEY), zero).alias("balance")
     )
 
 
@@ -308,29 +307,31 @@ def rewards_report(
 
 
 def renter_lifetime_value(renters: DataFrame, rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per renter: current rental count, first and last rental, net amount paid."""
-    activity = current_rentals(rentals).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("rentals"),
-        F.min("rental_date").alias("first_rental"),
-        F.max("rental_date").alias("last_rental"),
+    """Per renter: current rental count, first and last rental, net amount paid.
+
+    Rentals and payments are stacked and folded in one aggregation per
+    renter, then joined once to the renters table.
+    """
+    rented = current_rentals(rentals).select(
+        "customer_id", F.lit(1).alias("is_rental"), "rental_date",
+        F.lit(None).cast("decimal(5,2)").alias("amount"),
     )
-    paid = (
-        distinct_payments(payments)
-        .filter(F.col("amount").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("paid"))
+    paid = distinct_payments(payments).filter(F.col("amount").isNotNull()).select(
+        "customer_id", F.lit(0).alias("is_rental"),
+        F.lit(None).cast("timestamp_ntz").alias("rental_date"), "amount",
     )
-    return (
-        renters.select("customer_id")
-        .join(activity, "customer_id", "left")
-        .join(paid, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
-            "first_rental",
-            "last_rental",
-            F.coalesce(F.col("paid"), F.lit(Decimal("0.00"))).cast(MONEY).alias("paid"),
-        )
+    per_renter = rented.unionByName(paid).groupBy("customer_id").agg(
+        F.sum("is_rental").alias("rentals"),
+        F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("last_rental"),
+        F.sum("amount").alias("paid"),
+    )
+    return renters.select("customer_id").join(per_renter, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
+        "first_rental",
+        "last_rental",
+        F.coalesce(F.col("paid"), F.lit(Decimal("0.00"))).cast(MONEY).alias("paid"),
     )
 
 
