@@ -176,3 +176,12 @@ def test_multi_line_texts_count_like_their_lines(spark):
     assert sorted(A.word_frequency(whole).collect()) == sorted(A.word_frequency(lines).collect())
     got = {r.word: r["count"] for r in A.word_frequency(whole).collect()}
     assert got == {"alpha": 2, "beta": 2, "gamma": 1, "delta": 1}
+
+
+def test_group_string_joins(spark):
+    from ledgerline.functions.names import sorted_join
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (1, "a"), (2, None)], "k int, v string")
+    got = {r.k: (r.all, r.distinct) for r in df.groupBy("k").agg(
+        sorted_join(F.collect_list("v")).alias("all"),
+        sorted_join(F.collect_set("v")).alias("distinct")).collect()}
+    assert got == {1: ("a, a, b", "a, b"), 2: (None, None)}
