@@ -123,3 +123,18 @@ def test_revenue_counts_repeats_once_and_late_rows(spark):
         (20, dt.date(2024, 2, 1)): (Decimal("3.00"), 1),
         (None, dt.date(2024, 1, 1)): (Decimal("-1.00"), 1),
     }
+
+
+def test_stored_draws_prune_by_year(spark):
+    root = _scratch()
+    src = os.path.join(root, "src")
+    os.makedirs(src)
+    _csv(src, "a_2010.csv", [("A", "3-1-2010", "G.8", "05", "1", "a_2010.csv")])
+    _csv(src, "a_2011.csv", [("A", "2-1-2011", "G.8", "07", "1", "a_2011.csv")])
+    prize_ingest.start(spark, src, f"{root}/draws", f"{root}/ckpt").awaitTermination()
+    from ledgerline.streaming import batch_log
+    log = batch_log.read_log(spark, f"{root}/draws/table", prize_ingest.STORED_SCHEMA)
+    one_year = log.filter("draw_year IN (2011)")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "draw_year" in plan.split("PartitionFilters")[1][:200]
+    assert [r.prize_codes for r in one_year.collect()] == ["07"]
