@@ -265,13 +265,16 @@ def customer_balance(
     # Charges and payments meet in one aggregation per renter (partial
     # aggregation folds a busy renter's rows before the shuffle), then one
     # join to the renters table.
+    # Each delta fits decimal(8,2), so the per-renter sum is decimal(18,2) and
+    # stays on Spark's 64-bit decimal arithmetic.
+    row_money = T.DecimalType(8, 2)
     charges = rented.select(
-        "customer_id", (F.col("rental_rate") + late.cast(MONEY)).cast(MONEY).alias("delta")
+        "customer_id", (F.col("rental_rate") + late).cast(row_money).alias("delta")
     )
     credits = (
         distinct_payments(payments)
         .filter(F.col("amount").isNotNull() & (F.col("payment_date") <= cutoff))
-        .select("customer_id", (-F.col("amount")).cast(MONEY).alias("delta"))
+        .select("customer_id", (-F.col("amount")).cast(row_money).alias("delta"))
     )
     per_renter = charges.unionByName(credits).groupBy("customer_id").agg(
         F.sum("delta").alias("balance")
