@@ -55,6 +55,37 @@ def orphan_keys(
     )
 
 
+def orphan_keys_by_parent(
+    references: Sequence[tuple[str, str, str, str]], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """``orphan_keys`` for many references, one anti join per parent table.
+
+    The child columns that point at the same parent are counted (one row per
+    reference and key value, folded before the shuffle) and checked against
+    that parent's distinct keys together, so each parent is read once.
+    """
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for child, column, parent, parent_column in references:
+        by_parent.setdefault((parent, parent_column), []).append((child, column))
+    results = []
+    for (parent, parent_column), refs in by_parent.items():
+        tagged = union_all([
+            tables[child].select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                F.col(column).cast("bigint").alias("key_value"),
+            ).filter(F.col("key_value").isNotNull())
+            for child, column in refs
+        ])
+        counts = tagged.groupBy("child_table", "child_column", "key_value").agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        keys = tables[parent].select(F.col(parent_column).cast("bigint").alias("key_value")).distinct()
+        results.append(counts.join(keys, "key_value", "left_anti").select(
+            "child_table", "child_column", "key_value", "rows"
+        ))
+    return union_all(results)
+
+
 def rule_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule with the number of rows breaking it, in a single scan."""
     names = list(rules)

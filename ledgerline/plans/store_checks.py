@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.keys import assign_consecutive_ids
-from ledgerline.operators.quality import orphan_keys, repeated_keys, rule_violations, union_all
+from ledgerline.operators.quality import (
+    orphan_keys_by_parent,
+    repeated_keys,
+    rule_violations,
+    union_all,
+)
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
@@ -77,9 +82,7 @@ def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child key values without a parent row, for every declared reference."""
-    return union_all(
-        [orphan_keys(tables[c], c, cc, tables[p], pc) for c, cc, p, pc in FOREIGN_KEYS]
-    )
+    return orphan_keys_by_parent(FOREIGN_KEYS, tables)
 
 
 def check_film_domain(films: DataFrame) -> DataFrame:
