@@ -39,6 +39,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "enrollment_max": attendance.enrollment_max_job,
         "absence_min": attendance.absence_min_job,
         "absenteeism_rating": attendance.absenteeism_rating_job,
+        "attendance_rate": attendance.attendance_rate_job,
         "absenteeism_extremes": attendance.absenteeism_extremes_job,
         "attendance_report_export": attendance.attendance_report_export_job,
         "rentals_current_state": rental.rentals_current_state_job,
@@ -61,6 +62,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "actor_revenue": rental.actor_revenue_job,
         "staff_list": rental.staff_list_job,
         "customer_list": rental.customer_list_job,
+        "store_inventory_turnover": rental.store_inventory_turnover_job,
         "check_unique_keys": store_checks.check_unique_keys_job,
         "check_foreign_keys": store_checks.check_foreign_keys_job,
         "check_film_domain": store_checks.check_film_domain_job,

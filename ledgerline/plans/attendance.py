@@ -120,6 +120,27 @@ def enrollment_gap_to_peak(att: DataFrame) -> DataFrame:
     return gap_below_max(yearly, "enrollment", "delta").select("school_year", "enrollment", "delta")
 
 
+def attendance_rate(att: DataFrame) -> DataFrame:
+    """Share of enrolled pupils present, per school and year, over days with both counts.
+
+    Days without an enrolment count or with zero enrolled are left out of
+    both sums; a school-year with no such day has a null rate.
+    """
+    usable = F.col("enrolled").isNotNull() & (F.col("enrolled") > 0)
+    agg = att.groupBy("school", "school_year").agg(
+        F.sum(F.when(usable, F.col("present"))).alias("present"),
+        F.sum(F.when(usable, F.col("enrolled"))).alias("enrolled"),
+        F.count_if(usable).alias("days"),
+    )
+    return agg.select(
+        "school", "school_year",
+        F.col("days").cast("bigint").alias("days"),
+        F.col("present").cast("bigint").alias("present"),
+        F.col("enrolled").cast("bigint").alias("enrolled"),
+        F.try_divide(F.col("present").cast("double"), F.col("enrolled")).alias("rate"),
+    )
+
+
 def rating_band(percentage: Column) -> Column:
     """'Good' below 20, 'Not bad' below 50, 'Bad' from 50; null stays null."""
     return (
@@ -200,6 +221,10 @@ def absence_min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return absence_min(_unified(spark, tables_dir))
 
 
+def attendance_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attendance_rate(_unified(spark, tables_dir))
+
+
 def absenteeism_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return school_rating(_unified(spark, tables_dir))
 
@@ -276,3 +301,12 @@ SELECT side, CAST(rank AS INTEGER) AS rank, school, percentage, rating FROM (
   FROM r) t
 WHERE rank <= 5
 """
+
+ATTENDANCE_RATE_SQL = f"""
+SELECT school, school_year, CAST(count(*) FILTER (WHERE enrolled > 0) AS BIGINT) AS days,
+       CAST(sum(present) FILTER (WHERE enrolled > 0) AS BIGINT) AS present,
+       CAST(sum(enrolled) FILTER (WHERE enrolled > 0) AS BIGINT) AS enrolled,
+       CAST(sum(present) FILTER (WHERE enrolled > 0) AS DOUBLE)
+         / sum(enrolled) FILTER (WHERE enrolled > 0) AS rate
+FROM ({UNIFIED_ATTENDANCE_SQL}) a GROUP BY school, school_year
+"""

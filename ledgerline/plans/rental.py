@@ -194,6 +194,31 @@ def actor_revenue(
     )
 
 
+def store_inventory_turnover(
+    rentals: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """Per store and month: rentals of the store's items, its item count, and
+    rentals per item.
+
+    Rentals are counted per item and month before the join to inventory, and
+    the item count per store is a separate small aggregate.
+    """
+    month = F.trunc("rental_date", "month")
+    per_item = current_rentals(rentals).groupBy("inventory_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_store = (
+        per_item.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+        .groupBy("store_id", "month")
+        .agg(F.sum("n").alias("rentals"))
+    )
+    items = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("items"))
+    return per_store.join(items, "store_id").select(
+        "store_id", "month", "rentals", "items",
+        (F.col("rentals").cast("double") / F.col("items")).alias("rentals_per_item"),
+    )
+
+
 def _store_labels(stores: DataFrame, staff: DataFrame) -> DataFrame:
     managers = staff.select(
         F.col("staff_id").alias("manager_staff_id"),
@@ -572,6 +597,10 @@ def actor_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_inventory_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_inventory_turnover(*_t(spark, tables_dir, "rentals", "inventory"))
+
+
 def customer_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_list(*_t(spark, tables_dir, "renters"))
 
@@ -780,3 +809,12 @@ SELECT a.actor_id, a.first_name, a.last_name, CAST(coalesce(pa.films, 0) AS BIGI
        CAST(coalesce(pa.amount, 0) AS DECIMAL(18, 2)) AS total_sales
 FROM actors a LEFT JOIN pa ON pa.actor_id = a.actor_id
 """
+
+STORE_INVENTORY_TURNOVER_SQL = f"""
+WITH r AS (SELECT i.store_id, CAST(date_trunc('month', c.rental_date) AS DATE) AS month,
+                  count(*) AS rentals
+           FROM {_CUR} c JOIN inventory i ON c.inventory_id = i.inventory_id GROUP BY 1, 2),
+n AS (SELECT store_id, count(*) AS items FROM inventory GROUP BY store_id)
+SELECT r.store_id, r.month, r.rentals, n.items, CAST(r.rentals AS DOUBLE) / n.items AS rentals_per_item
+FROM r JOIN n ON r.store_id = n.store_id
+"""

@@ -16,6 +16,7 @@ CASES = [
     (A.absenteeism_rating_job, A.SCHOOL_RATING_SQL),
     (A.absenteeism_extremes_job, A.ABSENTEEISM_EXTREMES_SQL),
     (A.attendance_report_export_job, A.SCHOOL_RATING_SQL),
+    (A.attendance_rate_job, A.ATTENDANCE_RATE_SQL),
 ]
 
 
@@ -24,7 +25,10 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+ODD = CASES[:8] + CASES[9:]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 

@@ -29,6 +29,7 @@ CASES = [
     (R.staff_list_job, R.STAFF_LIST_SQL),
     (R.customer_list_job, R.CUSTOMER_LIST_SQL),
     (R.actor_revenue_job, R.ACTOR_REVENUE_SQL),
+    (R.store_inventory_turnover_job, R.STORE_INVENTORY_TURNOVER_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
