@@ -119,6 +119,14 @@ FACILITY_COLUMNS = [
 ]
 
 
+# Declared layout of the flat facility feed; codes stay text so leading zeros survive.
+FLAT_FACILITY_SCHEMA = (
+    "OBJECTID int, NAME string, ADDRESS1 string, ADDRESS2 string, CITY string, STATE string, "
+    "POSTALCODE string, PHONENUMBER string, FACILITYTYPE string, RESTAURANTOPENDATE date, "
+    "X double, Y double"
+)
+
+
 def _facility_types(df: DataFrame) -> DataFrame:
     casts = {
         "date_start": "date", "date_end": "date", "geox": "double", "geoy": "double",
@@ -149,25 +157,39 @@ def facility_normalize_flat(flat: DataFrame, county: str) -> DataFrame:
     return _facility_types(out)
 
 
+def _struct_field(df: DataFrame, struct: str, field: str) -> Column:
+    """A nested field, or null when the feed's schema does not carry it.
+
+    Inferred JSON schemas leave out fields that are null in every document.
+    """
+    dtype = df.schema[struct].dataType
+    if isinstance(dtype, T.StructType) and field in dtype.fieldNames():
+        return F.col(struct).getField(field)
+    return F.lit(None)
+
+
 def facility_normalize_nested(nested: DataFrame, county: str) -> DataFrame:
     """A nested facility feed in the same layout; the type is the second ' - ' token."""
-    f = "fields"
+
+    def field(name: str) -> Column:
+        return _struct_field(nested, "fields", name)
+
     out = nested.select(
-        F.concat_ws("_", F.col(f"{f}.premise_state"), F.lit(county), F.col("datasetid")).alias("id"),
+        F.concat_ws("_", field("premise_state"), F.lit(county), F.col("datasetid")).alias("id"),
         F.col("datasetid").alias("dataset_id"),
-        F.col(f"{f}.premise_name").alias("name"),
-        F.col(f"{f}.premise_address1").alias("address1"),
-        F.col(f"{f}.premise_address2").alias("address2"),
-        F.col(f"{f}.premise_city").alias("city"),
-        F.col(f"{f}.premise_state").alias("state"),
-        F.col(f"{f}.premise_zip").alias("zip"),
-        F.col(f"{f}.premise_phone").alias("tel"),
+        field("premise_name").alias("name"),
+        field("premise_address1").alias("address1"),
+        field("premise_address2").alias("address2"),
+        field("premise_city").alias("city"),
+        field("premise_state").alias("state"),
+        field("premise_zip").alias("zip"),
+        field("premise_phone").alias("tel"),
         F.lit(county).alias("county"),
-        F.get(F.split(F.col(f"{f}.type_description"), " - "), 1).alias("type"),
-        F.col(f"{f}.opening_date").alias("date_start"),
-        F.col(f"{f}.closing_date").alias("date_end"),
-        F.get(F.col(f"{f}.geolocation"), 0).alias("geox"),
-        F.get(F.col(f"{f}.geolocation"), 1).alias("geoy"),
+        F.get(F.split(field("type_description"), " - "), 1).alias("type"),
+        field("opening_date").alias("date_start"),
+        field("closing_date").alias("date_end"),
+        F.get(field("geolocation"), 0).alias("geox"),
+        F.get(field("geolocation"), 1).alias("geoy"),
     )
     return _facility_types(out)
 

@@ -185,3 +185,11 @@ def test_group_string_joins(spark):
         sorted_join(F.collect_list("v")).alias("all"),
         sorted_join(F.collect_set("v")).alias("distinct")).collect()}
     assert got == {1: ("a, a, b", "a, b"), 2: (None, None)}
+
+
+def test_nested_feed_without_optional_fields(spark):
+    nested = spark.createDataFrame(
+        [("d1", ("n", "NC", "1 - Cafe"))],
+        "datasetid string, fields struct<premise_name string, premise_state string, type_description string>")
+    r = A.facility_normalize_nested(nested, "Wake").first()
+    assert (r.id, r.name, r.type, r.address2, r.geox) == ("NC_Wake_d1", "n", "Cafe", None, None)
