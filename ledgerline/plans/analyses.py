@@ -157,22 +157,22 @@ def facility_normalize_flat(flat: DataFrame, county: str) -> DataFrame:
     return _facility_types(out)
 
 
-def _struct_field(df: DataFrame, struct: str, field: str) -> Column:
-    """A nested field, or null when the feed's schema does not carry it.
+def _struct_field(df: DataFrame, struct: str, field: str, missing_type: str = "string") -> Column:
+    """A nested field, or a typed null when the feed's schema does not carry it.
 
     Inferred JSON schemas leave out fields that are null in every document.
     """
     dtype = df.schema[struct].dataType
     if isinstance(dtype, T.StructType) and field in dtype.fieldNames():
         return F.col(struct).getField(field)
-    return F.lit(None)
+    return F.lit(None).cast(missing_type)
 
 
 def facility_normalize_nested(nested: DataFrame, county: str) -> DataFrame:
     """A nested facility feed in the same layout; the type is the second ' - ' token."""
 
-    def field(name: str) -> Column:
-        return _struct_field(nested, "fields", name)
+    def field(name: str, missing_type: str = "string") -> Column:
+        return _struct_field(nested, "fields", name, missing_type)
 
     out = nested.select(
         F.concat_ws("_", field("premise_state"), F.lit(county), F.col("datasetid")).alias("id"),
@@ -188,8 +188,8 @@ def facility_normalize_nested(nested: DataFrame, county: str) -> DataFrame:
         F.get(F.split(field("type_description"), " - "), 1).alias("type"),
         field("opening_date").alias("date_start"),
         field("closing_date").alias("date_end"),
-        F.get(field("geolocation"), 0).alias("geox"),
-        F.get(field("geolocation"), 1).alias("geoy"),
+        F.get(field("geolocation", "array<double>"), 0).alias("geox"),
+        F.get(field("geolocation", "array<double>"), 1).alias("geoy"),
     )
     return _facility_types(out)
 
