@@ -59,6 +59,7 @@ def test_consecutive_ids_start_at_one_without_existing(spark):
 
 
 def test_update_stamps_matched_rows_only(spark):
+    # made-up addresses for the test
     table = spark.createDataFrame(
         [(1, "A@X", dt.datetime(2020, 1, 1)), (2, "b@x", dt.datetime(2020, 1, 1))],
         "customer_id long, email string, last_update timestamp_ntz",
