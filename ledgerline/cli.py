@@ -63,6 +63,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "staff_list": rental.staff_list_job,
         "customer_list": rental.customer_list_job,
         "store_inventory_turnover": rental.store_inventory_turnover_job,
+        "renter_rental_gaps": rental.renter_rental_gaps_job,
         "check_unique_keys": store_checks.check_unique_keys_job,
         "check_foreign_keys": store_checks.check_foreign_keys_job,
         "check_film_domain": store_checks.check_film_domain_job,

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.names import capitalise_first, full_name, sorted_join
 from ledgerline.operators.ranking import top_k_per_group
+from ledgerline.operators.sequence import previous_in_key
 from ledgerline.operators.versions import latest_versions, one_per_key
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
@@ -366,6 +367,30 @@ def renter_lifetime_value(renters: DataFrame, rentals: DataFrame, payments: Data
 # --- rentals and films ------------------------------------------------------------
 
 
+def renter_rental_gaps(rentals: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per renter: rentals, the days between consecutive rentals (mean, median,
+    longest) and the last rental, to spot lapsed customers.
+
+    The previous rental of each renter comes from ``previous_in_key``, which
+    splits a busy renter over several tasks; the median is an approximate
+    percentile (rank error about 1 / ``accuracy``) so no renter's gaps are
+    held in one buffer.
+    """
+    cur = current_rentals(rentals).select("customer_id", "rental_id", "rental_date")
+    with_prev = previous_in_key(
+        cur, "customer_id", ["rental_date", "rental_id"], "rental_date", "previous_date"
+    )
+    gap = F.timestamp_diff("MICROSECOND", F.col("previous_date"), F.col("rental_date")) / F.lit(86400e6)
+    return with_prev.withColumn("gap_days", gap).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count("gap_days").alias("gaps"),
+        F.avg("gap_days").alias("mean_gap_days"),
+        F.percentile_approx("gap_days", 0.5, accuracy).alias("median_gap_days"),
+        F.max("gap_days").alias("longest_gap_days"),
+        F.max("rental_date").alias("last_rental"),
+    )
+
+
 def late_return_share(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
     """Per store: returned rentals, late ones, and the late share."""
     returned = (
@@ -601,6 +626,10 @@ def store_inventory_turnover_job(spark: SparkSession, tables_dir: str) -> DataFr
     return store_inventory_turnover(*_t(spark, tables_dir, "rentals", "inventory"))
 
 
+def renter_rental_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renter_rental_gaps(*_t(spark, tables_dir, "rentals"))
+
+
 def customer_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_list(*_t(spark, tables_dir, "renters"))
 

@@ -29,6 +29,7 @@ JOBS = [
     rental_stats.rental_duration_quantiles_approx_job, rental_stats.rental_sample_job,
     lottery.draw_assemble_job, lottery.draw_lag_features_job, lottery.draw_hot_cold_job,
     lottery.calendar_urls_job, lottery.page_url_date_job, ml.ml_index_labels_job,
+    rental.renter_rental_gaps_job, lottery.draw_code_gaps_job,
 ]
 
 

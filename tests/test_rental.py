@@ -112,3 +112,31 @@ def test_current_state_is_idempotent(spark, sf001, tmp_path):
     first = sorted(spark.read.parquet(path).collect())
     R.write_current_state(rentals, path)
     assert sorted(spark.read.parquet(path).collect()) == first
+
+
+def test_rental_gaps_match_a_plain_window(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    got = {r.customer_id: r for r in R.renter_rental_gaps_job(spark, odd).collect()}
+    cur = R.current_rentals(spark.read.parquet(f"{odd}/rentals.parquet"))
+    w = Window.partitionBy("customer_id").orderBy("rental_date", "rental_id")
+    gaps = cur.withColumn(
+        "gap", (F.unix_micros(F.col("rental_date").cast("timestamp"))
+                - F.unix_micros(F.lag("rental_date").over(w).cast("timestamp"))) / 86400e6)
+    want = {r.customer_id: r for r in gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count("gap").alias("gaps"),
+        F.avg("gap").alias("mean"), F.max("gap").alias("longest"),
+        F.collect_list("gap").alias("all")).collect()}
+    assert set(got) == set(want)
+    for k, w_row in want.items():
+        g = got[k]
+        assert (g.rentals, g.gaps) == (w_row.rentals, w_row.gaps)
+        if w_row.gaps:
+            assert abs(g.mean_gap_days - w_row.mean) < 1e-6
+            assert abs(g.longest_gap_days - w_row.longest) < 1e-9
+            values = sorted(w_row.all)
+            below = sum(1 for v in values if v < g.median_gap_days)
+            assert below <= len(values) / 2 <= below + values.count(g.median_gap_days) + 1
+        else:
+            assert g.median_gap_days is None
