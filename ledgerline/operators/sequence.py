@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut_lineage
+
 
 def previous_in_key(
     df: DataFrame,
@@ -25,8 +27,13 @@ def previous_in_key(
     first row takes the last value of the key's previous slice from a small
     table with one row per slice.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must see the same slices; with exchange reuse
+        # they share one range shuffle, without it the slices are written once.
+        ranged = cut_lineage(ranged)
     w = Window.partitionBy(key, "_slice").orderBy(*order)
     local = ranged.withColumn("_lag", F.lag(value).over(w)).withColumn(
         "_first", F.row_number().over(w) == 1

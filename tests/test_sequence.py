@@ -30,3 +30,15 @@ def test_single_row_keys_have_no_previous(spark):
     df = spark.createDataFrame([(1, 5), (2, 6)], "k long, v long")
     got = {r.k: r.previous for r in previous_in_key(df, "k", ["v"], "v").collect()}
     assert got == {1: None, 2: None}
+
+
+def test_previous_without_exchange_reuse(spark):
+    df = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 7)], "k long, v long")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = previous_in_key(df, "k", ["v"], "v", partitions=4).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    prev = {(r.k, r.v): r.previous for r in got}
+    assert prev[(1, 0)] is None and prev[(2, 7)] is None
+    assert all(prev[(1, i)] == i - 1 for i in range(1, 50))
