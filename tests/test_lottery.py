@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import lottery as L
 from ledgerline.sources.html import table_records
@@ -105,3 +106,15 @@ def test_csv_handover_round_trip(spark, sf001):
     want = L.prize_rows_from_pages(spark.read.parquet(f"{sf001}/draw_pages.parquet"))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() > 0
+
+
+def test_calendar_has_every_day_of_a_leap_year(spark):
+    pages = spark.createDataFrame([(1, "https://draws.example.org/p1/day-1-1-2008")], "page_id long, url string")
+    days = L.calendar_urls(pages, 2008, 2008).orderBy("day").collect()
+    assert len(days) == 366
+    assert days[0].url.endswith("/p1/day-1-1-2008") and days[-1].url.endswith("day-31-12-2008")
+
+
+def test_pages_without_results_tables_give_no_records(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").withColumn("status", F.lit(200))
+    assert L.html_prize_records(pages).count() == 0
