@@ -5,7 +5,8 @@
     python -m ledgerline staff_list /data/store /data/reports/staff --format csv
 
 Each job reads the Parquet tables it needs from ``tables_dir`` and the
-result is written to ``output`` (replacing it).  Session settings come from
+result is written to ``output``, which must not exist yet: the runner never
+removes what is already there.  Session settings come from
 ``spark-submit`` or the environment; ``RECOMMENDED_SETTINGS`` fill the gaps.
 """
 
@@ -94,9 +95,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def run(spark: SparkSession, job: str, tables_dir: str, output: str, fmt: str = "parquet") -> None:
-    """Run one job and replace ``output`` with its result."""
+    """Run one job and write its result to the new folder ``output``."""
     result = jobs()[job](spark, tables_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(output)

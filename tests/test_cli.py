@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from ledgerline import cli
 
 
@@ -16,6 +18,8 @@ def test_run_writes_the_result(spark, sf001):
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/staff.parquet").count()
     cli.run(spark, "staff_list", sf001, out + "_csv", "csv")
     assert spark.read.option("header", True).csv(out + "_csv").columns[0] == "id"
+    with pytest.raises(Exception):
+        cli.run(spark, "staff_list", sf001, out)
 
 
 def test_list(capsys):
