@@ -140,3 +140,14 @@ def test_rental_gaps_match_a_plain_window(spark, odd):
             assert below <= len(values) / 2 <= below + values.count(g.median_gap_days) + 1
         else:
             assert g.median_gap_days is None
+
+
+def test_holder_prefers_latest_then_highest_id(spark):
+    inventory = spark.createDataFrame([(1, 10, 1), (2, 10, 1)], "inventory_id long, film_id int, store_id int")
+    later = T0 + dt.timedelta(days=2)
+    rentals = _rentals(spark, [
+        (100, T0, 1, 5, None, 1, T0), (101, later, 1, 6, None, 1, later),
+        (200, T0, 2, 7, None, 1, T0), (201, T0, 2, 8, None, 1, T0),
+    ])
+    got = {r.inventory_id: r.customer_id for r in R.inventory_holder(inventory, rentals).collect()}
+    assert got == {1: 6, 2: 8}
