@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerline.llm.storage import stored
 from ledgerline.llm.text_arrays import RunHashes, list_array, mix, slices, word_codes, word_spans
 from ledgerline.sources.tables import read_table
 
@@ -96,22 +98,26 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["label", "terms"])
 
 
-def score_quality(documents: DataFrame, labelled: DataFrame, per_label: int = 2000,
-                  neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to every document's ``doc_id`` and ``text``.
+def score_quality(documents: DataFrame, labels: DataFrame, per_label: int = 2000,
+                  neighbours: int = NEIGHBOURS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Give every document's ``doc_id`` and ``text`` a ``score`` from 0 to 1, higher is better.
 
-    ``labelled`` needs ``text`` and ``label`` (0 or 1; others are ignored).  At most
-    ``per_label`` texts of each label vote, chosen by a hash of the text; this bounds what the
-    driver and each task hold.  Only texts enter a score.  A null or empty text resembles no
-    voter and gets the share of label 1 among the voters; without voters that is 1.  Rows come
-    back as often as they come in; other columns are dropped.
+    ``labels`` needs ``doc_id`` and ``label`` (0 or 1; others are ignored) for documents in the
+    same collection.  At most ``per_label`` documents of each label vote, drawn by a hash of
+    their id; this bounds what the driver and each task hold.  Only texts enter a score.  A null
+    or empty text resembles no voter and gets the share of label 1 among the voters; without
+    voters that is 1.  Rows come back as often as they come in, with the columns in ``carry``.
     """
-    usable = labelled.where("text is not null").select(F.col("label").cast("int"), "text")
-    sample = None
+    drawn = None
     for label in (0, 1):
-        part = (usable.where(F.col("label") == label)
-                .orderBy(F.xxhash64("text"), "text").limit(per_label))
-        sample = part if sample is None else sample.union(part)
+        part = (labels.where((F.col("label") == label) & F.col("doc_id").isNotNull())
+                .select(F.col("doc_id").cast("long").alias("voter"), F.col("label").cast("int"))
+                .orderBy(F.xxhash64("voter"), "voter").limit(per_label))
+        drawn = part if drawn is None else drawn.union(part)
+    # written, so that Spark knows how few they are and leaves the texts where they lie
+    drawn = stored(drawn, "quality")
+    sample = (documents.join(drawn, F.col("doc_id") == F.col("voter"))
+              .where("text is not null").select("label", "text"))
     table = sample.mapInArrow(_frequencies, "label int, terms array<float>").toArrow()
     labels = table["label"].to_numpy().astype(float)
     terms = np.array(table["terms"].combine_chunks().flatten(), np.float32).reshape(-1, TERMS)
@@ -128,8 +134,8 @@ def score_quality(documents: DataFrame, labelled: DataFrame, per_label: int = 20
                 [*batch.columns, pa.array(np.clip(score, 0, 1))],
                 names=[*batch.schema.names, "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, text string, score double")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", *carry)
+    return rows.mapInArrow(run, StructType([*rows.schema.fields]).add("score", "double"))
 
 
 def fold(folds: int) -> F.Column:
@@ -137,17 +143,15 @@ def fold(folds: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label, without the held-out fifth of the ids."""
-    return (documents.select("doc_id", "text")
-            .join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-            .where(fold(5) != 0))
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The quality labels to learn from: all but the fifth of the ids that is held out."""
+    return labels.where(fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
 
 
 def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and verdict of every document; a fifth of the labels is held out."""
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels")
-    scored = score_quality(documents, labelled_documents(documents, labels))
+    scored = score_quality(documents, training_labels(labels))
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

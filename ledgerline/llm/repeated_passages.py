@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerline.llm.repeats import (
     covered_units, repeated_windows, runs_of, span_lists, window_hashes,
@@ -28,7 +29,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_codes(data, starts, ends), firsts
 
 
-def _without_passages(n_words: int):
+def _without_passages(n_words: int, carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             texts, sizes, runs = [], [], []
@@ -47,29 +48,32 @@ def _without_passages(n_words: int):
             total, removed = np.array(sizes, np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(total), pa.array(removed), span_lists(runs)],
-                names=["doc_id", "text", "n_words", "n_removed", "passages"])
+                 *(batch.column(c) for c in carry), pa.array(total), pa.array(removed),
+                 span_lists(runs)],
+                names=["doc_id", "text", *carry, "n_words", "n_removed", "passages"])
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, n_words: int = 50) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, n_words: int = 50,
+                             carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop every word in a run of ``n_words`` words that a document with a smaller id has too.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words end at ASCII
     white space and are compared unchanged.  Runs are judged on the input, so what is removed
     does not depend on the order of the work.  Returns one row per document: ``doc_id``,
     ``text`` (the words left, joined by one space), ``n_words``, ``n_removed`` and ``passages``
-    (start and end word of every maximal removed passage).  A null text has no words.  Rows
+    (start and end word of every maximal removed passage), and the columns in ``carry``.  A null text has no words.  Rows
     that share a ``doc_id``, or have none, are never matched with each other.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", *carry)
+    documents = rows.select("doc_id", "text")
     spans = repeated_windows(documents.where("doc_id is not null"), _words, n_words,
                              max(1, int(n_words * SEED_SHARE)),
                              window_hashes(_words, n_words), False, "repeated_passages")
-    return documents.join(spans, "doc_id", "left").mapInArrow(
-        _without_passages(n_words),
-        "doc_id long, text string, n_words long, n_removed long, "
-        "passages array<struct<start:long,end:long>>")
+    span = StructType().add("start", "long").add("end", "long")
+    schema = (StructType([*rows.schema.fields]).add("n_words", "long").add("n_removed", "long")
+              .add("passages", ArrayType(span)))
+    return rows.join(spans, "doc_id", "left").mapInArrow(_without_passages(n_words, carry), schema)
 
 
 def unrepeated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,9 +90,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for every text the index of its first word."""
-    solid = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for every text the index of its first word.
+
+    ``between`` says for each byte value whether it stands between words.
+    """
+    solid = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = edge[:-1].copy()
