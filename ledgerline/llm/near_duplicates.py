@@ -6,11 +6,11 @@
 3. Classes that share a band key form a bucket.  Each bucket's hub is the member that shares
    the most band keys overall: the text that the others were made from, if there is one.
    Members are compared with their hub; this joins a group of n copies with n comparisons.
-4. In buckets that still hold several components, members of different components are
-   compared with each other.
-5. A comparison reads the signatures in batches of 64 bits.  After each batch it stops if the
+   A comparison reads the signatures in batches of 64 bits.  After each batch it stops if the
    posterior probability that the pair is similar enough is below ``miss``.  Survivors are
    compared on their full sets.
+4. In buckets that still hold several components, members of different components are
+   compared if they share a shingle that is rare enough (see ``_pairs_across``).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -135,21 +135,37 @@ def _may_be_similar(percent: int, miss: float) -> F.Column:
     return keep
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                    "near_duplicates")
-    sets = stored(documents.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_full_sets(shingle), "doc_id long, codes array<long>"),
-                  "near_duplicates")
     joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("x")), "a")
               .join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (joined.withColumn("common", common)
+    return (joined.withColumn("common", F.size(F.array_intersect("x", "y")))
             .where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common")))
             .select("a", "b"))
 
 
+def _pairs_across(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different parts that may be similar enough, by their rarest shingles.
+
+    If two sets are similar enough, the rarest shingle they share stands so early in both, by
+    rarity, that enough others can follow.  Texts that were changed away from a common source
+    have their own new shingles there, so they do not all meet each other.
+    """
+    codes = (sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id")
+             .select("doc_id", "part", F.size("codes").alias("n"), F.explode("codes").alias("code")))
+    uses = stored(codes.groupBy("code").agg(F.count("*").alias("uses")), "near_duplicates")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("uses", "code"))
+    early = stored(codes.join(uses, "code").withColumn("left", F.col("n") - rank + 1)
+                   .where((F.col("uses") > 1) & (100 * F.col("left") >= percent * F.col("n"))),
+                   "near_duplicates")
+    room = F.least("x.left", "y.left")
+    return (early.alias("x").join(early.alias("y"), "code")
+            .where((F.col("x.part") < F.col("y.part"))
+                   & ((100 + percent) * room >= percent * (F.col("x.n") + F.col("y.n"))))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"),
+                    F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
                     miss: float = 1e-5) -> DataFrame:
     """Group documents that are linked by near-duplicate texts.
@@ -189,20 +205,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
         .where((F.col("x.id") != F.col("y.id")) & similar)
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct(), "near_duplicates")
-    links = stored(_confirmed(to_hub, documents, shingle, percent), "near_duplicates")
+    full = stored(documents.join(weight.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                  .mapInArrow(_full_sets(shingle), "doc_id long, codes array<long>"),
+                  "near_duplicates")
+    links = stored(_confirmed(to_hub, full, percent), "near_duplicates")
     reached = stored(connected_components(links), "near_duplicates")
 
     placed = stored(members.join(reached, "id", "left")
                     .withColumn("part", F.coalesce("component_id", "id")), "near_duplicates")
     open_keys = stored(placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"))
                        .where("p < q").select("key"), "near_duplicates")
-    rest = placed.join(open_keys, "key", "left_semi")
-    across = (rest.alias("x").join(rest.alias("y"), "key")
-              .where((F.col("x.part") < F.col("y.part")) & similar)
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-              .distinct().join(to_hub, ["a", "b"], "left_anti"))
-    across = stored(across, "near_duplicates")
-    more = stored(_confirmed(across, documents, shingle, percent), "near_duplicates")
+    parts = stored(placed.join(open_keys, "key", "left_semi").select("id", "part").distinct(),
+                   "near_duplicates")
+    across = stored(_pairs_across(parts, full, percent), "near_duplicates")
+    more = stored(_confirmed(across, full, percent), "near_duplicates")
     reached = connected_components(
         links.union(more)).select(F.col("id").alias("class_id"), "component_id")
 
