@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import list_array, slices
-from ledgerline.llm.tokens import WordEncoder, tokenizer_json, with_end
+from ledgerline.llm.tokens import tokenizer_json, with_end, word_encoder
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
@@ -101,7 +101,7 @@ class TokenCodes:
 
 def _segments(source: str, end: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment = WordEncoder(source), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = word_encoder(source), TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
 
         def packed() -> pa.RecordBatch:

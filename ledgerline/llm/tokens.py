@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -89,6 +90,12 @@ class WordEncoder:
         return ids, np.diff(sums[edges])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(source: str) -> WordEncoder:
+    """The process's encoder; tasks that follow each other share the words it has seen."""
+    return WordEncoder(source)
+
+
 def with_end(ids: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Append the id ``end`` to every text."""
     return np.insert(ids, np.cumsum(counts), end).astype("<u4"), counts + 1
