@@ -133,7 +133,9 @@ def main_text(html: str | None) -> str:
     ratio = np.where(aside, 0, own / np.array([max(x[2], 1) for x in lines]))
     weight = np.convolve(np.ones(len(lines)), SMOOTHING, "full")[3:-3]
     smooth = np.convolve(ratio, SMOOTHING, "full")[3:-3] / weight
-    content = ~aside & (smooth >= min(smooth.std(), smooth[~aside].max()))
+    # a line of links alone is never content, however close it stands to the text
+    own_text = ~aside & ((ratio > 0) | (ratio[~aside].max() == 0))
+    content = own_text & (smooth >= min(smooth.std(), smooth[own_text].max()))
     article = np.array([x[3] for x in lines])
     if article[~aside].any():
         mass = np.bincount(article[~aside], (own * (1 + content))[~aside])
