@@ -13,7 +13,9 @@ def parse_number_list(text: Column, sep: str = ",") -> Column:
     or a trailing one empties the whole list.
     """
     tokens = F.split(text, sep, -1)
-    values = F.transform(tokens, lambda t: t.try_cast("double"))
+    # the cast alone would also take suffixes such as '1d', and words such as 'NaN'
+    number = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    values = F.transform(tokens, lambda t: F.when(t.rlike(number), t.try_cast("double")))
     bad = text.isNull() | (F.trim(text) == "") | F.exists(values, lambda v: v.isNull())
     return F.when(bad, F.array().cast("array<double>")).otherwise(values)
 

@@ -8,23 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Ensure at least ``min_partitions`` partitions (default: one per core).
-
-    For CPU-heavy row stages (regular expressions over long texts, parsing)
-    fed by a few large files.  Inputs that already have enough partitions,
-    as on a cluster reading many files, or that come out of a shuffle, pass
-    through unchanged.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    if "Exchange" in plan or "Subquery" in plan:
-        # Already shuffled (to the session's shuffle partitions); counting the
-        # partitions here would run the upstream stages an extra time.
-        return df
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
-
-
 def predicate_share(df: DataFrame, cond: Column) -> DataFrame:
     """Count and share of rows meeting ``cond``, in one aggregate."""
     return df.agg(

@@ -22,32 +22,21 @@ def previous_in_key(
 
     ``order`` must be a total order within a key.  A window partitioned by the
     key alone would put a hot key's rows in one task.  Instead the rows are
-    range-partitioned on (key, order), which splits a hot key into slices
-    over several tasks; the lag is taken inside each slice, and each slice's
-    first row takes the last value of the key's previous slice from a small
-    table with one row per slice.
+    range-partitioned on (key, order), which splits a hot key over several
+    tasks, and written once so that every later step sees the same partitions.
+    The lag is taken inside each partition; a partition's first row takes over
+    the last row of the partition before it, if that has the same key.
     """
-    spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see the same slices; with exchange reuse
-        # they share one range shuffle, without it the slices are written once.
-        ranged = cut_lineage(ranged)
-    w = Window.partitionBy(key, "_slice").orderBy(*order)
-    local = ranged.withColumn("_lag", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
-    slices = ranged.groupBy(key, "_slice").agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_last")
-    )
-    # one row per slice: the window over a key's slices is bounded by the slice count
-    carry = slices.select(
-        key, "_slice", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carry")
-    )
-    firsts = local.filter(F.col("_first")).join(carry, [key, "_slice"], "left").withColumn(
-        out, F.col("_carry")
-    )
-    rest = local.filter(~F.col("_first")).withColumn(out, F.col("_lag"))
-    cols = [*df.columns, out]
-    return firsts.select(*cols).unionByName(rest.select(*cols))
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = cut_lineage(
+        df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()))
+    ends = ranged.groupBy("_slice").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")),
+                 F.struct(key, *order)).alias("_end"))
+    # one row per partition
+    carry = ends.select("_slice", F.lag("_end").over(Window.orderBy("_slice")).alias("_carry"))
+    w = Window.partitionBy("_slice", key).orderBy(*order)
+    same = F.col("_carry.k").eqNullSafe(F.col(key))
+    previous = F.when(F.row_number().over(w) > 1, F.lag(value).over(w)).otherwise(
+        F.when(same, F.col("_carry.v")))
+    return ranged.join(carry, "_slice").withColumn(out, previous).select(*df.columns, out)

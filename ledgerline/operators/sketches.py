@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(col: str, lg_k: int = 14) -> Column:
-    """HyperLogLog estimate of distinct values.
-
-    lg_k 14 gives a relative standard error near 0.8%.  Small groups stay in
-    the sketch's exact list mode.  Sketches merge by register maximum, so the
-    estimate does not depend on partitioning.
+def distinct_estimates(df: DataFrame, keys: Sequence[Column], col: str, out: str,
+                       lg_k: int = 14, buckets: int = 8) -> DataFrame:
+    """HyperLogLog estimate of the distinct values of ``col`` per group.
+
+    lg_k 14 gives a relative standard error near 0.8%.  A sketch that was
+    never merged estimates in another way than a merged one, so each group's
+    values are first sketched in hash buckets and the buckets always merged.
+    The estimate then does not depend on how rows are partitioned.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    bucket = F.pmod(F.xxhash64(col), F.lit(buckets)).alias("_bucket")
+    parts = df.groupBy(*keys, bucket).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_sketch"))
+    names = [c for c in parts.columns if c not in ("_bucket", "_sketch")]
+    return parts.groupBy(*names).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("bigint").alias(out))
 
 
 def quantile_estimates(col: str, probs: Sequence[float], accuracy: int = 1000) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.hours import open_in_week, weekly_ranges
 from ledgerline.operators.ranking import top_k
-from ledgerline.operators.relational import spread
 from ledgerline.session import cut_lineage
 from ledgerline.sources.files import write_csv
 
@@ -78,8 +77,8 @@ def census_growth(census: DataFrame) -> DataFrame:
     has_comma = F.instr(label, ",") > 0
     return census.select(
         F.col("id").cast("bigint").alias("id"),
-        F.floor(F.col("id") / 1000).cast("bigint").alias("state_id"),
-        F.pmod(F.col("id"), F.lit(1000)).cast("bigint").alias("county_id"),
+        F.expr("id div 1000").cast("bigint").alias("state_id"),
+        (F.col("id") % 1000).cast("bigint").alias("county_id"),
         F.substring_index(label, ",", 1).alias("county"),
         F.when(has_comma, F.trim(F.expr("substr(label, instr(label, ',') + 1)"))).alias("state"),
         (F.col("est2010") - F.col("real2010")).cast("bigint").alias("diff"),
@@ -97,16 +96,19 @@ def institution_population(
 ) -> DataFrame:
     """County and county population for each institution, through its postcode.
 
-    A postcode in several counties gives several rows; a county missing from
-    the census keeps a null population.
+    One row per institution and county: a postcode in several counties gives
+    several rows, repeated postcode rows give one.  If the census lists a county
+    more than once, its largest population counts; a county missing from it keeps
+    a null population.
     """
     inst = institutions.filter(F.col("kind") == kind).select(
         "id", address_postcode(F.col("address")).alias("postcode")
     )
-    zips = postcodes.select(F.col("zip").cast("string").alias("postcode"), "county")
+    zips = postcodes.select(F.col("zip").cast("string").alias("postcode"), "county").distinct()
+    people = census.groupBy("county").agg(F.max("population").alias("population"))
     return (
         inst.join(zips, "postcode")
-        .join(census.select("county", "population"), "county", "left")
+        .join(people, "county", "left")
         .select("id", "postcode", F.col("county").cast("bigint"), F.col("population").cast("bigint"))
     )
 
@@ -121,7 +123,7 @@ FACILITY_COLUMNS = [
 
 # Declared layout of the flat facility feed; codes stay text so leading zeros survive.
 FLAT_FACILITY_SCHEMA = (
-    "OBJECTID int, NAME string, ADDRESS1 string, ADDRESS2 string, CITY string, STATE string, "
+    "OBJECTID int, HSISID string, NAME string, ADDRESS1 string, ADDRESS2 string, CITY string, STATE string, "
     "POSTALCODE string, PHONENUMBER string, FACILITYTYPE string, RESTAURANTOPENDATE date, "
     "X double, Y double"
 )
@@ -137,9 +139,8 @@ def _facility_types(df: DataFrame) -> DataFrame:
 def facility_normalize_flat(flat: DataFrame, county: str) -> DataFrame:
     """A flat facility feed in the common 15-column layout."""
     out = flat.select(
-        F.concat_ws("_", F.col("STATE"), F.lit(county), F.col("OBJECTID").cast("string"))
-        .alias("id"),
-        F.col("OBJECTID").cast("string").alias("dataset_id"),
+        F.concat(F.col("STATE"), F.lit(f"_{county}_"), F.col("HSISID")).alias("id"),
+        F.col("HSISID").alias("dataset_id"),
         F.col("NAME").alias("name"),
         F.col("ADDRESS1").alias("address1"),
         F.col("ADDRESS2").alias("address2"),
@@ -175,8 +176,8 @@ def facility_normalize_nested(nested: DataFrame, county: str) -> DataFrame:
         return _struct_field(nested, "fields", name, missing_type)
 
     out = nested.select(
-        F.concat_ws("_", field("premise_state"), F.lit(county), F.col("datasetid")).alias("id"),
-        F.col("datasetid").alias("dataset_id"),
+        F.concat(field("premise_state"), F.lit(f"_{county}_"), field("id")).alias("id"),
+        field("id").alias("dataset_id"),
         field("premise_name").alias("name"),
         field("premise_address1").alias("address1"),
         field("premise_address2").alias("address2"),
@@ -247,6 +248,7 @@ def export_shipment_lines(shipments: DataFrame, path: str) -> dict[str, int]:
     Returns the side report: book lines and shipment documents, counted
     separately in one aggregate.
     """
+    shipments = cut_lineage(shipments)  # read twice, made once
     write_csv(shipment_lines(shipments), path)
     counts = shipment_counts(shipments).first()
     return {"lines": counts["lines"], "shipments": counts["shipments"]}
@@ -258,43 +260,27 @@ WEEKDAY_COLUMNS = [
     "Opening_Hours_Monday", "Opening_Hours_Tuesday", "Opening_Hours_Wednesday",
     "Opening_Hours_Thursday", "Opening_Hours_Friday", "Opening_Hours_Saturday",
 ]
-MAX_BROADCAST_INSTANTS = 5_000_000
 
 
 def opening_hours_check(
-    places: DataFrame, instants: DataFrame, key: str, instant: str = "instant",
-    grid: int | None = None,
+    places: DataFrame, instants: DataFrame, key: str, instant: str = "instant", grid: int = 16,
 ) -> DataFrame:
     """Whether each place is open at each instant.
 
     Each place's week is parsed once into seven ranges, so the per-pair work
     is a lookup and two comparisons.  The output has one row per place and
-    instant.  When the instants table is within MAX_BROADCAST_INSTANTS rows
-    (counted first), it is broadcast and each place partition emits its own
-    rows.  Beyond that, both sides are spread over a grid of buckets, so each
-    task pairs one slice of places with one slice of instants.
+    instant.  Both sides are spread over a grid of ``grid`` by ``grid``
+    buckets, and each bucket pairs one slice of the places with one slice of
+    the instants; raise ``grid`` for larger tables.
     """
     week = [F.col(c) for c in WEEKDAY_COLUMNS] + [F.lit("Closed")]
-    # The exchange materialises each place's parsed week once (generated code
-    # would otherwise re-evaluate it inside the pair loop) and spreads the
-    # places over every core; a count-based repartition is not coalesced.
-    spread = max(places.rdd.getNumPartitions(), places.sparkSession.sparkContext.defaultParallelism)
-    parsed = places.select(key, weekly_ranges(week).alias("_week")).repartition(spread)
-    n = instants.count() if grid is None else None
-    if grid is None and n <= MAX_BROADCAST_INSTANTS:
-        # The result is every (place, instant) pair by definition.  With the
-        # counted instants broadcast, each place partition emits its own pairs
-        # and the place side is never shuffled.
-        pairs = parsed.crossJoin(F.broadcast(instants.select(instant)))
-    else:
-        g = grid or 64
-        left = parsed.withColumn("_row", F.pmod(F.xxhash64(key), F.lit(g))).withColumn(
-            "_col", F.explode(F.sequence(F.lit(0), F.lit(g - 1)))
-        )
-        right = instants.select(instant, F.pmod(F.xxhash64(instant), F.lit(g)).alias("_col")).withColumn(
-            "_row", F.explode(F.sequence(F.lit(0), F.lit(g - 1)))
-        )
-        pairs = left.join(right, ["_row", "_col"])
+    lines = F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))
+    left = places.select(key, weekly_ranges(week).alias("_week")).withColumn(
+        "_row", F.pmod(F.xxhash64(key), F.lit(grid)).cast("int")).withColumn("_col", lines)
+    right = instants.select(
+        instant, F.pmod(F.xxhash64(instant), F.lit(grid)).cast("int").alias("_col")
+    ).withColumn("_row", lines)
+    pairs = left.join(right, ["_row", "_col"])
     ts = F.col(instant)
     return pairs.select(key, ts.alias("instant"), open_in_week(F.col("_week"), ts).alias("is_open"))
 
@@ -354,7 +340,7 @@ def word_frequency(lines: DataFrame, letters: str = "a-z", col: str = "value") -
     tokens that are not words, and multi-line texts count like their lines.
     """
     pattern = f"(?:^|[ \\r\\n])([{letters}]+)"
-    words = spread(lines).select(
+    words = lines.select(
         F.explode(F.regexp_extract_all(F.lower(F.col(col)), F.lit(pattern), 1)).alias("word")
     )
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -373,13 +359,9 @@ def lines_of(texts: DataFrame, col: str = "text") -> DataFrame:
 
 
 def replicate(df: DataFrame, times: int) -> DataFrame:
-    """``times + 1`` copies of every row, generated per row in one scan.
-
-    The fan-out is spread over every core first when the input has few
-    partitions.
-    """
+    """``times + 1`` copies of every row, generated per row in one scan."""
     copies = F.explode(F.sequence(F.lit(0), F.lit(times)))
-    return spread(df).select("*", copies.alias("_copy")).drop("_copy")
+    return df.select("*", copies.alias("_copy")).drop("_copy")
 
 
 def interval_midpoint(limits: DataFrame, times: int = 60, mode: str = "normal") -> DataFrame:

@@ -71,8 +71,26 @@ def unify_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unified_attendance(attendance: DataFrame) -> DataFrame:
-    """Every attendance row, repeats kept, with parsed date and school year."""
-    return unify_feeds(split_feeds(attendance))
+    """Every attendance row, repeats kept, with parsed date and school year.
+
+    The table is read once; each row's feed picks its formats.  A feed that is not in
+    ``FEED_FORMATS`` raises an error when its rows are read.
+    """
+    text, feed = F.col("date").cast("string"), F.col("feed")
+    date = year = None
+    for name, (date_format, fixed_year) in FEED_FORMATS.items():
+        parsed = F.try_to_date(text, date_format)
+        own = F.lit(fixed_year) if fixed_year is not None else F.substring("school_year", 1, 4)
+        date = F.when(feed == name, parsed) if date is None else date.when(feed == name, parsed)
+        year = F.when(feed == name, own) if year is None else year.when(feed == name, own)
+    unknown = F.raise_error(F.concat(F.lit("unknown attendance feed: "),
+                                     F.coalesce(feed, F.lit("null"))))
+    return attendance.select(
+        F.col("school").cast("string").alias("school"),
+        date.otherwise(unknown.cast("date")).alias("date"),
+        year.otherwise(unknown.cast("string")).alias("school_year"),
+        *(F.col(c).cast("int").alias(c) for c in ("enrolled", "present", "absent", "released")),
+    )
 
 
 def enrollment_average(att: DataFrame) -> DataFrame:
@@ -187,7 +205,7 @@ def export_report(report: DataFrame, path: str, single_file: bool = False) -> No
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported rating report back with its declared column types."""
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).option("multiLine", True).csv(path)
 
 
 # --- jobs over a folder of tables -------------------------------------------------

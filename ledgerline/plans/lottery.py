@@ -110,6 +110,7 @@ def write_prize_csv(rows: DataFrame, path: str) -> None:
     (
         rows.withColumn("province", F.lower("province_code"))
         .withColumn("year", year)
+        .hint("rebalance", "province", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
@@ -121,7 +122,7 @@ def write_prize_csv(rows: DataFrame, path: str) -> None:
 def read_prize_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read prize-row CSV drops back with every field as text."""
     schema = "province_code string, date string, title string, prize_codes string, prize_order string"
-    rows = spark.read.schema(schema).option("header", True).csv(path)
+    rows = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
     return rows.select("province_code", "date", "title", "prize_codes", "prize_order")
 
 

@@ -2,8 +2,8 @@
 forest, evaluate on a held-out split and decode predictions to label text.
 
 Splits are decided by a hash of each row's key, so they are repeatable and
-independent of partitioning.  Label indexing brings only the distinct labels
-to the driver, as MLlib's indexer does.
+independent of partitioning.  A forest's labels go to the driver, as MLlib's
+indexer needs them there; ``label_index`` numbers any number of labels in tasks.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sampling import hash_split_label
+from ledgerline.operators.keys import assign_consecutive_ids
 from ledgerline.plans.lottery import assemble_draws, draw_vector, lag_features
+from ledgerline.session import side_table
 from ledgerline.sources.tables import read_table
 
 
@@ -42,12 +43,11 @@ class ForestResult:
 
 def label_index(df: DataFrame, label: str) -> DataFrame:
     """Each distinct label with its row count and frequency index (ties by label)."""
-    labelled = df.filter(F.col(label).isNotNull())
-    indexer = StringIndexer(
-        inputCol=label, outputCol="index", stringOrderType="frequencyDesc", handleInvalid="skip"
-    ).fit(labelled)
-    counts = labelled.groupBy(F.col(label).alias(label)).agg(F.count(F.lit(1)).alias("count"))
-    return indexer.transform(counts).select(F.col(label).alias("label"), "count", "index")
+    counts = df.filter(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
+        F.count(F.lit(1)).alias("count"))
+    ranked = counts.withColumn("_rarity", -F.col("count"))
+    numbered = assign_consecutive_ids(ranked, F.lit(-1), ["_rarity", "label"], "_index")
+    return numbered.select("label", "count", F.col("_index").cast("double").alias("index"))
 
 
 def split_rows(df: DataFrame, keys: list[str], seed: int = 40, weights=(0.8, 0.2)) -> DataFrame:
@@ -67,7 +67,7 @@ def fit_forest(
     split = split_rows(examples, keys, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    indexer = StringIndexer(inputCol=label, outputCol="label_index", handleInvalid="skip",
+    indexer = StringIndexer(inputCol=label, outputCol="label_index",
                             stringOrderType="frequencyDesc")
     forest = RandomForestClassifier(featuresCol=features, labelCol="label_index")
     pipeline = Pipeline(stages=[indexer, forest])
@@ -75,14 +75,31 @@ def fit_forest(
     labels = fitted.stages[0].labelsArray[0]
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
     model = PipelineModel(stages=[*fitted.stages, decode])
-    scored = model.transform(test)
-    ev = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction")
-    accuracy = f1 = 0.0
-    if scored.head(1):
-        accuracy = ev.evaluate(scored, {ev.metricName: "accuracy"})
-        f1 = ev.evaluate(scored, {ev.metricName: "weightedFMeasure"})
+    # Test rows are scored from their features alone, so a label that the
+    # training split lacks costs accuracy instead of dropping the row.
+    scored = PipelineModel(stages=model.stages[1:]).transform(test)
+    metrics = test_metrics(scored, label).first()
     split.unpersist()
-    return ForestResult(model, scored, accuracy, f1)
+    return ForestResult(model, scored, metrics["accuracy"], metrics["weighted_f1"])
+
+
+def test_metrics(scored: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:
+    """Row count, accuracy and weighted F1; a label that is never predicted has F1 0."""
+    right = F.count_if(F.col(label) == F.col(predicted))
+    actual = scored.groupBy(F.col(label).alias("l")).agg(
+        F.count(F.lit(1)).alias("n"), right.alias("hits"))
+    guessed = scored.groupBy(F.col(predicted).alias("l")).agg(F.count(F.lit(1)).alias("p"))
+    f1 = 2 * F.col("hits") / (F.col("n") + F.coalesce("p", F.lit(0)))
+    return actual.join(guessed, "l", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("test_rows"),
+        F.coalesce(F.sum("hits") / F.sum("n"), F.lit(0.0)).alias("accuracy"),
+        F.coalesce(F.sum(F.col("n") * f1) / F.sum("n"), F.lit(0.0)).alias("weighted_f1"))
+
+
+def report_metrics(spark: SparkSession, result: ForestResult, name: str) -> None:
+    """Publish the test metrics as the side table ``name``."""
+    row = [(result.accuracy, result.weighted_f1)]
+    side_table(spark.createDataFrame(row, "accuracy double, weighted_f1 double"), name)
 
 
 def embedding_forest(embeddings: DataFrame, seed: int = 40) -> ForestResult:
@@ -143,11 +160,14 @@ def assemble_vectors(draws: DataFrame) -> DataFrame:
 
 def embedding_label_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = embedding_forest(read_table(spark, tables_dir, "embeddings"))
+    report_metrics(spark, result, "embedding_label_forest_metrics")
     return result.test_predictions.select("vec_id", "label", "predicted")
 
 
 def draw_predict_next_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, predictions = predict_next(assemble_draws(read_table(spark, tables_dir, "prize_rows")))
+    result, predictions = predict_next(
+        assemble_draws(read_table(spark, tables_dir, "prize_rows")))
+    report_metrics(spark, result, "draw_predict_next_metrics")
     return predictions
 
 

@@ -44,14 +44,14 @@ def clean_load(payments: DataFrame, clean_path: str, quarantine_path: str) -> No
 def write_by_month(df: DataFrame, ts_col: str, path: str) -> None:
     """One folder partition per calendar month of ``ts_col``; rows stay unchanged.
 
-    Rows are clustered by month before writing, so each task writes few
-    partitions, and within a month sorted by time so Parquet statistics
+    Rows are clustered by month before writing, and a large month is split over
+    tasks, so each task writes few partitions; within a month sorted by time so Parquet statistics
     can skip row groups on time filters.
     """
     month = F.trunc(F.col(ts_col), "month")
     (
         df.withColumn("month", month)
-        .repartition("month")
+        .hint("rebalance", "month")
         .sortWithinPartitions("month", ts_col)
         .write.mode("overwrite")
         .partitionBy("month")

@@ -291,9 +291,8 @@ def customer_balance(
     # Charges and payments meet in one aggregation per renter (partial
     # aggregation folds a busy renter's rows before the shuffle), then one
     # join to the renters table.
-    # Each delta fits decimal(8,2), so the per-renter sum is decimal(18,2) and
-    # stays on Spark's 64-bit decimal arithmetic.
-    row_money = T.DecimalType(8, 2)
+    # wide enough for the late fee of any return date that a timestamp can hold
+    row_money = T.DecimalType(12, 2)
     charges = rented.select(
         "customer_id", (F.col("rental_rate") + late).cast(row_money).alias("delta")
     )

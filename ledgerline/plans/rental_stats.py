@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sampling import hash_sample
-from ledgerline.operators.sketches import distinct_estimate, frequent_items, quantile_estimates
+from ledgerline.operators.sketches import distinct_estimates, frequent_items, quantile_estimates
 from ledgerline.plans.rental import current_rentals, film_categories
 from ledgerline.sources.tables import read_table
 
@@ -22,9 +22,9 @@ def renter_distinct_approx(rentals: DataFrame, inventory: DataFrame, lg_k: int =
     linked = current_rentals(rentals).select("inventory_id", "customer_id", "rental_date").join(
         inventory.select("inventory_id", "store_id"), "inventory_id"
     )
-    return linked.groupBy("store_id", F.trunc("rental_date", "month").alias("month")).agg(
-        distinct_estimate("customer_id", lg_k).cast("bigint").alias("renters_estimate")
-    )
+    month = F.trunc("rental_date", "month").alias("month")
+    return distinct_estimates(linked, [F.col("store_id"), month], "customer_id",
+                              "renters_estimate", lg_k)
 
 
 def rental_duration_quantiles_approx(

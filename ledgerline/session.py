@@ -53,6 +53,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
 
 
+def side_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's side report and publish it as the temporary view ``name``."""
+    folder = job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    report = df.sparkSession.read.parquet(folder)
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and drop its lineage.
 

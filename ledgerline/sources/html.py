@@ -15,7 +15,9 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ledgerline.operators.relational import spread
+# elements without content or end tag
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
+         "source", "track", "wbr"}
 
 _SPACE = re.compile(r"\s+")
 
@@ -62,7 +64,11 @@ class _TableRows(HTMLParser):
             elif not self.found and dict(attrs).get("id") == self.table_id:
                 self.inside = self.found = True
             return
-        if not self.inside or self.depth:
+        if not self.inside:
+            return
+        if self.depth:
+            if self.cell is not None and tag not in ("b", "em", "i", "span", "strong", "a"):
+                self.cell["text"].append(" ")
             return
         if tag == "tr":
             self._close_row()
@@ -75,7 +81,7 @@ class _TableRows(HTMLParser):
         elif self.cell is not None:
             if tag == "br":
                 self.cell["text"].append(" ")
-            else:
+            elif tag not in _VOID:
                 self.cell_depth += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -100,13 +106,13 @@ class _TableRows(HTMLParser):
             self._close_row()
         elif tag in ("td", "th"):
             self._close_cell()
-        elif self.cell is not None and tag != "br" and self.cell_depth:
+        elif self.cell is not None and tag not in _VOID and self.cell_depth:
             self.cell_depth -= 1
 
     def handle_data(self, data):
-        if self.inside and not self.depth and self.cell is not None:
+        if self.inside and self.cell is not None:
             self.cell["text"].append(data)
-            if self.cell_depth == 0:
+            if self.cell_depth == 0 and not self.depth:
                 self.cell["direct"].append(data)
 
     def close(self):
@@ -161,4 +167,4 @@ def extract_table_records(pages: DataFrame, table_id: str) -> DataFrame:
                 columns=["page_id", "url", "title", "prize_codes", "prize_order", "row_position"],
             ).astype({"page_id": "int64", "row_position": "int32"})
 
-    return spread(pages.select("page_id", "url", "html")).mapInPandas(parse, RECORD_SCHEMA)
+    return pages.select("page_id", "url", "html").mapInPandas(parse, RECORD_SCHEMA)

@@ -46,7 +46,7 @@ def _places(spark):
     return spark.createDataFrame(rows, f"s_suppkey long, {cols}")
 
 
-def test_opening_hours_grid_matches_broadcast(spark):
+def test_opening_hours_do_not_depend_on_the_grid(spark):
     instants = spark.createDataFrame(
         [(dt.datetime(2019, 3, 11 + d, h),) for d in range(7) for h in (8, 12, 18)],
         "instant timestamp_ntz")
@@ -60,9 +60,9 @@ def test_opening_hours_grid_matches_broadcast(spark):
 
 def test_facility_type_and_coordinates(spark):
     nested = spark.createDataFrame(
-        [("d1", ("n", None, None, None, "NC", "1", None, "2001-01-01", None, "1 - Restaurant", [1.5, 2.5])),
-         ("d2", ("m", None, None, None, "NC", "2", None, None, None, "Stall", [3.0]))],
-        "datasetid string, fields struct<premise_name string, premise_address1 string, "
+        [("s", ("d1", "n", None, None, None, "NC", "1", None, "2001-01-01", None, "1 - Restaurant", [1.5, 2.5])),
+         ("s", ("d2", "m", None, None, None, "NC", "2", None, None, None, "Stall", [3.0]))],
+        "datasetid string, fields struct<id string, premise_name string, premise_address1 string, "
         "premise_address2 string, premise_city string, premise_state string, premise_zip string, "
         "premise_phone string, opening_date string, closing_date string, type_description string, "
         "geolocation array<double>>")
@@ -189,7 +189,32 @@ def test_group_string_joins(spark):
 
 def test_nested_feed_without_optional_fields(spark):
     nested = spark.createDataFrame(
-        [("d1", ("n", "NC", "1 - Cafe"))],
-        "datasetid string, fields struct<premise_name string, premise_state string, type_description string>")
-    r = A.facility_normalize_nested(nested, "Wake").first()
+        [("s", ("d1", "n", "NC", "1 - Cafe")), ("s", ("d2", "m", None, None))],
+        "datasetid string, fields struct<id string, premise_name string, premise_state string, type_description string>")
+    r, without_state = A.facility_normalize_nested(nested, "Wake").orderBy("dataset_id").collect()
+    assert without_state.id is None
     assert (r.id, r.name, r.type, r.address2, r.geox) == ("NC_Wake_d1", "n", "Cafe", None, None)
+
+
+def test_institutions_are_listed_once_per_county(spark):
+    inst = spark.createDataFrame([(1, "Institution", "1 Main St 00001-22")],
+                                 "id long, kind string, address string")
+    zips = spark.createDataFrame([("00001", 7)] * 3, "zip string, county long")
+    census = spark.createDataFrame([(7, 10), (7, 30), (7, 20)], "county long, population long")
+    got = A.institution_population(inst, zips, census).collect()
+    assert [tuple(r) for r in got] == [(1, "00001", 7, 30)]
+
+
+def test_negative_census_ids_truncate_towards_zero(spark):
+    df = spark.createDataFrame([(-5, "X, Y", 1, 1, 1)],
+                               "id long, label string, real2010 long, est2010 long, est2017 long")
+    r = A.census_growth(df).first()
+    assert (r.state_id, r.county_id) == (0, -5)
+
+
+def test_number_lists_take_only_plain_numbers(spark):
+    from ledgerline.functions.numbers import parse_number_list
+    texts = ["1, -2.5,3e2", "1d", "1f", "NaN", "Infinity", "1,,2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_number_list(F.col("t")).alias("v")).collect()]
+    assert got == [[1.0, -2.5, 300.0], [], [], [], [], []]

@@ -66,3 +66,11 @@ def test_sum_of_means_truncates_exactly(spark):
             ("b", "2006", 20), ("b", "2006", 21)]
     att = spark.createDataFrame(rows, "school string, school_year string, enrolled int")
     assert A.enrollment_by_year(att).collect()[0].enrollment == 30
+
+
+def test_a_feed_without_known_formats_is_an_error(spark):
+    row = [("01M015", "20190101", "20182019", 10, 9, 1, 0, "daily_2031")]
+    df = spark.createDataFrame(row, "school string, date string, school_year string, enrolled int, "
+                                    "present int, absent int, released int, feed string")
+    with pytest.raises(Exception, match="unknown attendance feed: daily_2031"):
+        A.unified_attendance(df).collect()

@@ -118,3 +118,9 @@ def test_calendar_has_every_day_of_a_leap_year(spark):
 def test_pages_without_results_tables_give_no_records(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet").withColumn("status", F.lit(200))
     assert L.html_prize_records(pages).count() == 0
+
+
+def test_void_tags_and_nested_tables_keep_a_row():
+    html = ('<table id="t"><tr><td><img src="x">G.8</td><td>12<table><tr><td>34</td></tr></table>'
+            '</td><td>1</td></tr></table>')
+    assert table_records(html, "t") == [("G.8", "12 34", "1", 1)]

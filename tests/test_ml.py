@@ -43,3 +43,19 @@ def test_predict_next_one_row_per_province(spark, sf001):
     labels = set(result.labels)
     assert all(r.predicted in labels for r in rows)
     assert 0 <= result.accuracy <= 1 and 0 <= result.weighted_f1 <= 1
+
+
+def test_rows_with_unseen_labels_are_scored(spark):
+    # made-up labels: each row has its own, so the test split holds only unseen ones
+    rows = [(i, [float(i), 1.0], i) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    result = M.embedding_forest(df)
+    split = M.split_rows(df, ["vec_id"]).filter("split = 'test'")
+    assert result.test_predictions.count() == split.count() > 0
+    assert result.accuracy == 0 and result.weighted_f1 == 0
+
+
+def test_forest_metrics_are_published(spark, sf0001):
+    M.embedding_label_forest_job(spark, sf0001)
+    metrics = spark.table("embedding_label_forest_metrics").collect()
+    assert len(metrics) == 1 and 0 <= metrics[0].accuracy <= 1

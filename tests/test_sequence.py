@@ -42,3 +42,12 @@ def test_previous_without_exchange_reuse(spark):
     prev = {(r.k, r.v): r.previous for r in got}
     assert prev[(1, 0)] is None and prev[(2, 7)] is None
     assert all(prev[(1, i)] == i - 1 for i in range(1, 50))
+
+
+def test_columns_beside_the_order_change_nothing(spark):
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 997).alias("k"), "id",
+        F.xxhash64("id").alias("extra"), (F.col("id") * 2).alias("v"))
+    got = previous_in_key(df, "k", ["id"], "v", partitions=16)
+    want = df.withColumn("previous", F.lag("v").over(Window.partitionBy("k").orderBy("id")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -58,10 +58,3 @@ def test_correlated_scalar_and_partition_sizes(spark):
     assert got == {1: 12, 2: None}
     sizes = R.partition_sizes(spark.range(100).repartition(4)).collect()
     assert sum(r.rows for r in sizes) == 100 and len(sizes) == 4
-
-
-def test_spread_only_widens_narrow_scans(spark, sf001):
-    narrow = spark.read.parquet(f"{sf001}/documents.parquet")
-    assert R.spread(narrow, 8).rdd.getNumPartitions() >= 8
-    shuffled = narrow.groupBy("lang").count()
-    assert R.spread(shuffled, 10_000) is shuffled
