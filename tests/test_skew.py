@@ -57,3 +57,21 @@ def test_hot_category_is_limited_before_the_shuffle(spark):
     assert [g for g in got if g[0] == "Hot"] == [("Hot", k + 1, k) for k in range(5)]
     assert [g[2] for g in got if g[0] == "Cold"] == [0, 10, 20, 30]
     assert "WindowGroupLimit" in _plan(top)
+
+
+def test_late_fee_of_a_far_future_return_is_kept(spark):
+    # made-up rental that was "returned" on the last day a calendar can hold
+    rentals = spark.createDataFrame(
+        [(1, T0, 1, 7, dt.datetime(9999, 12, 31), 1, T0)],
+        "rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, "
+        "return_date timestamp_ntz, staff_id int, last_update timestamp_ntz")
+    films = spark.createDataFrame([(1, Decimal("0.99"), 3)],
+                                  "film_id int, rental_rate decimal(4,2), rental_duration short")
+    payments = spark.createDataFrame(
+        [], "payment_id long, customer_id long, staff_id int, rental_id long, "
+            "amount decimal(5,2), payment_date timestamp_ntz")
+    got = rental.customer_balance(
+        spark.createDataFrame([(7,)], "customer_id long"), rentals,
+        spark.createDataFrame([(1, 1)], "inventory_id long, film_id int"), films, payments).first()
+    days = (dt.datetime(9999, 12, 31) - T0).days - 3
+    assert got.balance == days + Decimal("0.99")
