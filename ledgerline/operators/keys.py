@@ -39,3 +39,21 @@ def assign_consecutive_ids(
         .withColumn(id_col, base + F.col("_off") + F.col("_local"))
         .drop("_part", "_local", "_off")
     )
+
+
+def number_in_group(df: DataFrame, group: str, order: str, name: str = "number") -> DataFrame:
+    """Number the rows of every ``group`` 1, 2, ... by the unique column ``order``.
+
+    Rows are range-partitioned on both columns, so a large group spans several tasks; counts per
+    group and partition give each part its first number.
+    """
+    sliced = cut_lineage(df.repartitionByRange(group, order)
+                         .withColumn("_part", F.spark_partition_id()))
+    sizes = sliced.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = (Window.partitionBy(group).orderBy("_part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(group, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_off"))
+    local = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order))
+    return (sliced.withColumn("_local", local).join(offsets, [group, "_part"])
+            .withColumn(name, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off"))
