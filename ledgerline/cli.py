@@ -19,13 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
     attendance,
+    attendance_daily,
     catalog,
+    late_risk,
     lottery,
     ml,
     payments_io,
     rental,
     rental_stats,
+    stockouts,
     store_checks,
+    store_publishing,
+    store_reports,
 )
 from ledgerline.session import RECOMMENDED_SETTINGS
 
@@ -43,6 +48,17 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "attendance_rate": attendance.attendance_rate_job,
         "absenteeism_extremes": attendance.absenteeism_extremes_job,
         "attendance_report_export": attendance.attendance_report_export_job,
+        "attendance_daily_load": attendance_daily.attendance_daily_load_job,
+        "rental_facts_build": store_reports.rental_facts_job,
+        "store_stock_month_end": store_reports.store_stock_month_end_job,
+        "unpaid_rental_share": store_reports.unpaid_rental_share_job,
+        "renter_churn_by_store": store_reports.renter_churn_by_store_job,
+        "lost_copies": store_reports.lost_copies_job,
+        "inventory_purge": store_reports.inventory_purge_job,
+        "film_stockouts": stockouts.film_stockouts_job,
+        "rental_late_risk": late_risk.rental_late_risk_job,
+        "renter_login_names": store_publishing.renter_login_names_job,
+        "film_catalog_publish": store_publishing.film_catalogue_job,
         "rentals_current_state": rental.rentals_current_state_job,
         "inventory_in_stock": rental.inventory_in_stock_job,
         "film_in_stock": rental.film_in_stock_job,
