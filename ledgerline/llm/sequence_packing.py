@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
 from ledgerline.llm.text_arrays import slices
-from ledgerline.llm.tokens import tokenizer_json, with_end, word_encoder
+from ledgerline.llm.tokens import SLICE, tokenizer_json, with_end, word_encoder
 from ledgerline.sources.tables import read_table
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
@@ -35,7 +35,7 @@ def _pieces(source: str, end: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = word_encoder(source), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        for batch, data, offsets in slices(batches):
+        for batch, data, offsets in slices(batches, size=SLICE):
             ids, counts = with_end(*encoder.encode(data, offsets), end)
             pieces = -(-counts // size)
             row = np.repeat(np.arange(len(counts)), pieces)

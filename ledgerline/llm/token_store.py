@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import list_array, slices
-from ledgerline.llm.tokens import tokenizer_json, with_end, word_encoder
+from ledgerline.llm.tokens import SLICE, tokenizer_json, with_end, word_encoder
 from ledgerline.session import job_folder
 from ledgerline.sources.tables import read_table
 
@@ -115,7 +115,7 @@ def _segments(source: str, end: int, size: int):
                  pa.array([encode_ids(ids)])],
                 names=["shard", "segment", "n_tokens", "documents", "codes"])
 
-        for batch, data, offsets in slices(batches):
+        for batch, data, offsets in slices(batches, size=SLICE):
             ids, counts = with_end(*encoder.encode(data, offsets), end)
             held.append((ids, counts, batch.column("doc_id")))
             if sum(len(h[0]) for h in held) >= size:

@@ -183,6 +183,21 @@ def test_other_tokenizers_encode_whole_texts():
     assert counts.tolist() == [len(ids)]
 
 
+def test_word_parts_encode_as_in_their_text():
+    # made-up texts of letters, signs, combining marks and special tokens in every order
+    pieces = [*"abzAHJIK ''.!_-<=|\t\n\x01 09sStT", "\u00e9", "\u00c9", "\u00d7", "\u00df", "\u0130",
+              "\u03a3", "\u201c", "\u4e2d", "\u0301", "\u0331", "\u0338", "\u00a0", "\u212a",
+              "<|endoftext|>", "<|ENDOFTEXT|>", "'re", "'LL"]
+    rng = np.random.default_rng(3)
+    tokenizer = Tokenizer.from_str(tokens.tokenizer_json())
+    encoder = tokens.WordEncoder(tokens.tokenizer_json())
+    for n in range(4000):
+        text = "".join(rng.choice(pieces[:-17] if n % 2 else pieces, rng.integers(0, 14)))
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packing_holds_every_piece_once(documents, texts, empty):
     want = {(i, p // 512, p, len(ids[p:p + 512]), _crc(ids[p:p + 512]))
             for i, ids in _ids(texts, 1).items() for p in range(0, len(ids), 512)}
