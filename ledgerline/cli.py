@@ -30,6 +30,7 @@ from ledgerline.plans import (
     stockouts,
     store_checks,
     store_publishing,
+    store_questions,
     store_reports,
 )
 from ledgerline.session import RECOMMENDED_SETTINGS
@@ -57,6 +58,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "inventory_purge": store_reports.inventory_purge_job,
         "film_stockouts": stockouts.film_stockouts_job,
         "rental_late_risk": late_risk.rental_late_risk_job,
+        "longest_films_by_rating": store_questions.longest_films_job,
+        "renter_search_names": store_questions.renter_search_names_job,
+        "weekend_rental_share": store_questions.weekend_rental_share_job,
+        "renter_delete_blocks": store_questions.renter_delete_blocks_job,
         "renter_login_names": store_publishing.renter_login_names_job,
         "film_catalog_publish": store_publishing.film_catalogue_job,
         "rentals_current_state": rental.rentals_current_state_job,
