@@ -140,17 +140,19 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, per_language:
     """Give every document's ``doc_id`` its most likely language and that language's ``score``.
 
     ``labelled`` needs ``text`` and ``lang``; rows with a null are ignored.  At most
-    ``per_language`` whole texts of each language, chosen by a hash of the text, are learned
-    from; this bounds the training data.  ``lang_pred`` is a learned language, or ``und`` with
+    ``per_language`` different whole texts of each language, chosen by a hash of the text, are
+    learned from; this bounds the training data.  ``lang_pred`` is a learned language, or ``und`` with
     score 0 if the text is null or has no letter, or if there was nothing to learn from.  Only
     the text enters a prediction.  Rows come back as often as they come in.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    # a first cut by hash keeps the ranking below small, however large a language is
-    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "language")
+    # a first cut by hash keeps the ranking below small, however large a language is; copies of
+    # a text share its draw, so only different texts count
+    sizes = stored(known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")),
+                   "language")
     few = known.join(sizes, "lang").where(
-        draw * F.col("n") <= 2 * per_language * (1 << 20))
+        draw * F.col("n") <= 2 * per_language * (1 << 20)).select("text", "lang").distinct()
     first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     sample = few.withColumn("place", first).where(F.col("place") <= per_language)
     table = sample.select("text", "lang").orderBy(F.xxhash64("text"), "text", "lang").toArrow()

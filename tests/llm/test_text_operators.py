@@ -288,6 +288,18 @@ def test_odd_texts_get_a_score_and_a_language(documents, empty):
     assert [r.lang_pred for r in none.collect()] == ["und"]
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    # made-up languages: each has five texts, copied many times, from an alphabet of its own
+    rng = random.Random(3)
+    rows = [(" ".join("".join(rng.choices(letters, k=5)) for _ in range(20)), letters)
+            for letters in ("abcd", "efgh", "ijkl", "mnop", "qrst") for _ in range(5)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    known = texts.crossJoin(spark.range(200).select())
+    documents = texts.selectExpr("monotonically_increasing_id() doc_id", "text", "lang")
+    found = language.identify_languages(documents, known, per_language=20)
+    assert found.join(documents, "doc_id").where("lang_pred = lang").count() == len(rows)
+
+
 def test_forward_backward_matches_all_paths():
     from itertools import product
 
