@@ -2,8 +2,8 @@
 
 The standard library's parser streams a page's events.  They are folded into lines, one for
 each block of text.  A line's ratio is its text outside links over the tags around it.  Ratios
-are smoothed with a Gaussian, so a short paragraph between long ones stays above the threshold
-and a lone sentence in a menu does not.  Neighbouring lines above it form regions.
+are smoothed with a Gaussian, so a short paragraph between long ones stays above the threshold,
+which is their standard deviation.
 """
 
 from __future__ import annotations
@@ -119,38 +119,39 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line breaks.
 
     White space inside a block becomes one space.  If the page marks articles, the one with the
-    most text above the threshold is taken whole; else every region that holds at least a
-    quarter of the largest one's text is taken, with the short lines between its own.
+    most text above the threshold is taken whole.  Else more than two lines of links in a row
+    part the page into regions, and each that reaches the threshold, as a whole or in one of its
+    lines, is taken whole.
     """
     page = PageLines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
-    aside = np.array([x[4] for x in lines], bool)
-    if aside.all():
+    # an aside inside the text neither parts it nor lowers the ratios around it
+    lines = [x for x in page.lines if not x[4]]
+    if not lines:
         return ""
     own = np.array([x[1] for x in lines], float)
-    ratio = np.where(aside, 0, own / np.array([max(x[2], 1) for x in lines]))
+    tags = np.array([max(x[2], 1) for x in lines])
+    ratio = own / tags
     weight = np.convolve(np.ones(len(lines)), SMOOTHING, "full")[3:-3]
     smooth = np.convolve(ratio, SMOOTHING, "full")[3:-3] / weight
     # a line of links alone is never content, however close it stands to the text
-    own_text = ~aside & ((ratio > 0) | (ratio[~aside].max() == 0))
-    content = own_text & (smooth >= min(smooth.std(), smooth[own_text].max()))
+    own_text = (ratio > 0) | (ratio.max() == 0)
+    least = min(smooth.std(), smooth[own_text].max())
+    content = own_text & (smooth >= least)
     article = np.array([x[3] for x in lines])
-    if article[~aside].any():
-        mass = np.bincount(article[~aside], (own * (1 + content))[~aside])
+    if article.any():
+        mass = np.bincount(article, own * (1 + content))
         mass[0] = 0
-        keep = ~aside & (article == mass.argmax())
+        keep = article == mass.argmax()
     else:
-        # regions end at asides and at more than two lines in a row below the threshold
-        at = np.flatnonzero(content)
-        skipped = np.cumsum(aside)
-        region = np.cumsum(np.concatenate(
-            [[0], (np.diff(at) > 3) | (np.diff(skipped[at]) > 0)])).astype(int)
-        mass = np.bincount(region, own[at] + 1)
         keep = np.zeros(len(lines), bool)
-        for r in np.flatnonzero(mass >= mass.max() / 4):
-            keep[at[region == r][0]:at[region == r][-1] + 1] = True
+        at, links = np.flatnonzero(own_text), np.cumsum(~own_text)
+        for region in np.split(at, np.flatnonzero(np.diff(links[at]) > 2) + 1):
+            begin, end = region[0], region[-1] + 1
+            # tags opened before the first line's own stand around the region, not in it
+            inner = tags[begin + 1:end].sum() + 1
+            keep[begin:end] = content[begin:end].any() or own[begin:end].sum() >= least * inner
     return "\n".join(x[0] for x, k in zip(lines, keep, strict=True) if k)
 
 

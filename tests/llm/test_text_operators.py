@@ -259,6 +259,21 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert html_text.main_text("<p>a\n  b<br>c") == "a b c"
 
 
+def test_text_around_asides_is_kept_on_unmarked_pages():
+    body = [f"Sentence {i} of the story, long enough to be read as prose by anyone." for i in range(10)]
+    story = [f"<p>{b}</p>" for b in body]
+    menu = "<ul>" + "<li><a href=x>Item</a></li>" * 8 + "</ul>"
+    advert = "<div class='ad'><p>Buy this</p><p>now</p></div>"
+    page = f"<body>{menu}<div>{''.join(story[:9])}{advert}{story[9]}</div>{menu}"
+    assert html_text.main_text(page) == "\n".join(body)
+    page = f"<body>{menu}<div>{''.join(story[:9])}</div>{menu}<div>{story[9]}</div>"
+    assert html_text.main_text(page) == "\n".join(body)
+    steps = ["Salt", "Oil", "Rice", "Peas", "Leek", "Dill", "Lime", "Mint", "Corn", "Kale"]
+    listed = "<ul>" + "".join(f"<li>{s}</li>" for s in steps) + "</ul>"
+    page = f"<body>{menu}{''.join(story[:5])}{listed}{''.join(story[5:])}{menu}"
+    assert html_text.main_text(page) == "\n".join([*body[:5], *steps, *body[5:]])
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "<p>é</p>", "x")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
