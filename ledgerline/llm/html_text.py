@@ -49,7 +49,10 @@ SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, text outside links, tags, article number and whether aside."""
+    """Collects ``lines``: text, text outside links, tags, article number and whether aside.
+
+    Marks inside an article belong to it; text outside all articles has number 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -69,7 +72,7 @@ class PageLines(HTMLParser):
         _, article, aside = self._open[-1]
         names = {n for k, v in attrs if k in ("class", "id", "role") and v
                  for n in NAME_PARTS.findall(v.lower())}
-        if tag in ARTICLE_TAGS or "main" in names and tag != "body":
+        if not article and (tag in ARTICLE_TAGS or "main" in names and tag != "body"):
             self._articles += 1
             article = self._articles
         aside = aside or tag in ASIDE_TAGS or (tag not in ("html", "body", *ARTICLE_TAGS)
@@ -118,10 +121,9 @@ class PageLines(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line breaks.
 
-    White space inside a block becomes one space.  If the page marks articles, the one with the
-    most text above the threshold is taken whole.  Else more than two lines of links in a row
-    part the page into regions, and each that reaches the threshold, as a whole or in one of its
-    lines, is taken whole.
+    White space inside a block becomes one space.  The regions of a page are the
+    articles it marks, or else what lies between more than two lines of links in a row.  Each
+    that reaches the threshold, as a whole or in one of its lines, is taken whole.
     """
     page = PageLines()
     page.feed(html or "")
@@ -135,23 +137,24 @@ def main_text(html: str | None) -> str:
     ratio = own / tags
     weight = np.convolve(np.ones(len(lines)), SMOOTHING, "full")[3:-3]
     smooth = np.convolve(ratio, SMOOTHING, "full")[3:-3] / weight
+    article = np.array([x[3] for x in lines])
+    inside = (article > 0) | (not article.any())
     # a line of links alone is never content, however close it stands to the text
-    own_text = (ratio > 0) | (ratio.max() == 0)
+    own_text = inside & ((ratio > 0) | (ratio[inside].max() == 0))
     least = min(smooth.std(), smooth[own_text].max())
     content = own_text & (smooth >= least)
-    article = np.array([x[3] for x in lines])
     if article.any():
-        mass = np.bincount(article, own * (1 + content))
-        mass[0] = 0
-        keep = article == mass.argmax()
+        at = np.flatnonzero(article)
+        parted = np.diff(article[at]) > 0
     else:
-        keep = np.zeros(len(lines), bool)
-        at, links = np.flatnonzero(own_text), np.cumsum(~own_text)
-        for region in np.split(at, np.flatnonzero(np.diff(links[at]) > 2) + 1):
-            begin, end = region[0], region[-1] + 1
-            # tags opened before the first line's own stand around the region, not in it
-            inner = tags[begin + 1:end].sum() + 1
-            keep[begin:end] = content[begin:end].any() or own[begin:end].sum() >= least * inner
+        at = np.flatnonzero(own_text)
+        parted = np.diff(np.cumsum(~own_text)[at]) > 2
+    keep = np.zeros(len(lines), bool)
+    for region in np.split(at, np.flatnonzero(parted) + 1):
+        begin, end = region[0], region[-1] + 1
+        # tags opened before the first line's own stand around the region, not in it
+        inner = tags[begin + 1:end].sum() + 1
+        keep[begin:end] = content[begin:end].any() or own[begin:end].sum() >= least * inner
     return "\n".join(x[0] for x, k in zip(lines, keep, strict=True) if k)
 
 

@@ -274,6 +274,20 @@ def test_text_around_asides_is_kept_on_unmarked_pages():
     assert html_text.main_text(page) == "\n".join([*body[:5], *steps, *body[5:]])
 
 
+def test_nested_and_split_articles_are_whole():
+    body = [f"Sentence {i} of the story, long enough to be read as prose by anyone." for i in range(6)]
+    first, second = ("".join(f"<p>{b}</p>" for b in part) for part in (body[:3], body[3:]))
+    whole = "\n".join(["Title", *body])
+    teaser = "<article><a href=x>Another story</a></article>"
+    for page in (f"<article><h1>Title</h1><div class='main-content'>{first}{second}</div></article>",
+                 f"<main><h1>Title</h1>{first}<article>{second}</article></main>",
+                 f"<article><h1>Title</h1>{first}</article><article>{second}</article>{teaser * 4}"):
+        assert html_text.main_text(f"<body><nav>Menu</nav>{page}</body>") == whole
+    menu = "<ul>" + "<li><a href=x>Item</a></li>" * 8 + "</ul>"
+    page = f"<article>{''.join(f'<p>{b}</p>' for b in body[:5])}</article>{menu}<article><p>{body[5]}</p></article>{menu}"
+    assert html_text.main_text(page) == "\n".join(body)
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "<p>é</p>", "x")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
