@@ -9,6 +9,7 @@ which is their standard deviation.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,6 +45,23 @@ BLOCK_TAGS = ASIDE_TAGS | ARTICLE_TAGS | {
     "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr",
     "ul",
 }
+CELL_TAGS = {"td", "th"}
+ROW_GROUP_TAGS = {"tbody", "tfoot", "thead"}
+# blocks that may stand inside a paragraph or only inside a table
+KEEP_PARAGRAPH = {
+    "head", "script", "style", "noscript", "template", "button", "select", "textarea", "iframe",
+    "svg", "canvas", "object", "html", "body", "caption", "tr", *CELL_TAGS, *ROW_GROUP_TAGS,
+}
+PARAGRAPH_LIMITS = {"table", "caption", "button", "object", "template", *CELL_TAGS}
+ITEM_LIMITS = BLOCK_TAGS - {"address", "div", "p"}
+# start tags that close open elements without an end tag, and where the search for those stops
+IMPLIED_ENDS = {
+    "li": ({"li"}, ITEM_LIMITS),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, ITEM_LIMITS)),
+    **dict.fromkeys(CELL_TAGS, (CELL_TAGS | {"caption"}, {"table"})),
+    "tr": (CELL_TAGS | {"caption", "tr"}, {"table"}),
+    **dict.fromkeys(ROW_GROUP_TAGS, (CELL_TAGS | ROW_GROUP_TAGS | {"caption", "tr"}, {"table"})),
+}
 NAME_PARTS = re.compile(r"[a-z]+")
 SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 
@@ -58,12 +76,17 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int, bool]] = []
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self._articles = self._tags = self._links = self._linked = 0
+        self._held: Counter[str] = Counter()  # open elements by tag
+        self._articles = self._tags = self._linked = 0
         self._text: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_line()
+            if tag in IMPLIED_ENDS:
+                self._close_open(*IMPLIED_ENDS[tag])
+            if tag not in KEEP_PARAGRAPH:
+                self._close_open({"p"}, PARAGRAPH_LIMITS)
         elif tag in ("br", "img"):
             self._text.append(" ")
         self._tags += 1
@@ -78,7 +101,7 @@ class PageLines(HTMLParser):
         aside = aside or tag in ASIDE_TAGS or (tag not in ("html", "body", *ARTICLE_TAGS)
                                                and not names.isdisjoint(ASIDE_NAMES)
                                                or "comment" in names)
-        self._links += tag == "a"
+        self._held[tag] += 1
         self._open.append((tag, article, aside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -90,15 +113,31 @@ class PageLines(HTMLParser):
             self._end_line()
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
-                self._links -= sum(t == "a" for t, _, _ in self._open[depth:])
-                del self._open[depth:]
+                self._close_from(depth)
                 return
             if self._open[depth][0] in ("table", "body") and tag not in ("table", "body", "html"):
                 return
 
+    def _close_open(self, tags: set[str], limits: set[str]) -> None:
+        """Close the outermost open element of ``tags`` that no element of ``limits`` holds off."""
+        if not any(self._held[t] for t in tags):
+            return
+        found = 0
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth][0] in tags:
+                found = depth
+            elif self._open[depth][0] in limits:
+                break
+        if found:
+            self._close_from(found)
+
+    def _close_from(self, depth: int) -> None:
+        self._held.subtract([t for t, _, _ in self._open[depth:]])
+        del self._open[depth:]
+
     def handle_data(self, data: str) -> None:
         self._text.append(data)
-        if self._links:
+        if self._held["a"]:
             self._linked += len(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

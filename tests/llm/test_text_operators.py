@@ -288,6 +288,16 @@ def test_nested_and_split_articles_are_whole():
     assert html_text.main_text(page) == "\n".join(body)
 
 
+def test_asides_end_where_their_end_tag_is_omitted():
+    for page in ("<p class=ad>Buy<p>One<div>Two</div>", "<p class=ad>Buy<div>One</div><p>Two",
+                 "<ul><li class=ad>Buy<ul><li>now</ul>today<li>One<li>Two</ul>",
+                 "<dl><dt class=ad>Buy<dd>One<dt>Two</dl>",
+                 "<table><tr><td class=ad>Buy<p>now<td>One<tr><th>Two</table>",
+                 "<table><tr class=ad><td>Buy<table><tr><td>now</table><tr><td>One<tbody><tr><td>Two</table>",
+                 "<p class=ad>Buy <button>now</button> today<p>One<p>Two"):
+        assert html_text.main_text(f"<article>{page}</article>") == "One\nTwo", page
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "<p>é</p>", "x")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
