@@ -1,8 +1,8 @@
-"""Remove passages that documents share, by seed and extend.
+"""Remove passages that documents share.
 
-Winnowed word runs are the seeds: documents are joined on them, and each seed is extended to
-both sides as far as the texts agree (see ``repeats``).  Repeats of at least ``n_words`` words
-are kept and merged into maximal passages.
+Winnowed word runs are the seeds.  The stretches of text around equal seeds are compared by hash,
+first as a whole and, where they differ, in windows of ``n_words`` words (see ``repeats``).
+Repeated windows are merged into maximal passages.
 """
 
 from __future__ import annotations
