@@ -62,6 +62,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "renter_search_names": store_questions.renter_search_names_job,
         "weekend_rental_share": store_questions.weekend_rental_share_job,
         "renter_delete_blocks": store_questions.renter_delete_blocks_job,
+        "films_rented_together": store_questions.films_rented_together_job,
         "renter_login_names": store_publishing.renter_login_names_job,
         "film_catalog_publish": store_publishing.film_catalogue_job,
         "rentals_current_state": rental.rentals_current_state_job,
