@@ -145,15 +145,17 @@ def kept_term_counts(documents: DataFrame, min_docs: int = 10) -> DataFrame:
     chunks = rows.mapInArrow(_chunk_counts(min_docs), COUNTS.format("chunk"))
     terms = (chunks.repartition("chunk").sortWithinPartitions("chunk")
              .mapInArrow(_term_counts(min_docs), COUNTS.format("term")))
+    # one shuffle serves both groupings; a term's list of uses has one entry per source
     merged = (terms.repartition("lang", "term").groupBy("lang", "term", "source")
               .agg(F.sum("n").alias("n"), F.max("many").alias("many"),
-                   F.array_distinct(F.flatten(F.collect_list("docs"))).alias("docs")))
+                   F.flatten(F.collect_list("docs")).alias("docs")))
+    docs = F.size(F.array_distinct(F.flatten(F.collect_list("docs"))))
     kept = (merged.groupBy("lang", "term")
-            .agg(F.max("many").alias("many"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("docs"))
-            .where(F.col("many") | (F.col("docs") >= min_docs)).select("lang", "term"))
-    return stored(merged.join(kept, ["lang", "term"]).select("lang", "source", "term", "n"),
-                  "source_divergence")
+            .agg(F.max("many").alias("many"), docs.alias("docs"),
+                 F.collect_list(F.struct("source", "n")).alias("uses"))
+            .where(F.col("many") | (F.col("docs") >= min_docs)))
+    return stored(kept.select("lang", "term", F.explode("uses").alias("use"))
+                  .select("lang", "use.source", "term", "use.n"), "source_divergence")
 
 
 def _share(count, total, terms):
