@@ -26,7 +26,7 @@ from ledgerline.sources.tables import read_table
 
 # what stands between terms: all ASCII characters but letters
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-SLICE = 32 << 20
+SLICE = 16 << 20
 COUNTS = "lang string, source string, {} string, n long, many boolean, docs array<long>"
 
 
@@ -104,7 +104,7 @@ def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _term_counts(min_docs: int):
     """Cut every different chunk into terms and hand its counts on to them.
 
-    Rows arrive sorted by chunk, so the rows of a chunk stand together.
+    Rows arrive sorted by the chunk's hash, so the rows of a chunk stand together.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _joined(batches, SLICE):
@@ -143,14 +143,15 @@ def kept_term_counts(documents: DataFrame, min_docs: int = 10) -> DataFrame:
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
                             *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     chunks = rows.mapInArrow(_chunk_counts(min_docs), COUNTS.format("chunk"))
-    terms = (chunks.repartition("chunk").sortWithinPartitions("chunk")
+    terms = (chunks.repartition("chunk").sortWithinPartitions(F.xxhash64("chunk"))
              .mapInArrow(_term_counts(min_docs), COUNTS.format("term")))
-    # one shuffle serves both groupings; a term's list of uses has one entry per source
-    merged = (terms.repartition("lang", "term").groupBy("lang", "term", "source")
+    # one shuffle and one sort serve both groupings; the term comes first, since it tells most
+    # rows apart.  A term's list of uses has one entry per source
+    merged = (terms.repartition("term", "lang").groupBy("term", "lang", "source")
               .agg(F.sum("n").alias("n"), F.max("many").alias("many"),
                    F.flatten(F.collect_list("docs")).alias("docs")))
     docs = F.size(F.array_distinct(F.flatten(F.collect_list("docs"))))
-    kept = (merged.groupBy("lang", "term")
+    kept = (merged.groupBy("term", "lang")
             .agg(F.max("many").alias("many"), docs.alias("docs"),
                  F.collect_list(F.struct("source", "n")).alias("uses"))
             .where(F.col("many") | (F.col("docs") >= min_docs)))
