@@ -38,7 +38,8 @@ def _merged(places: pa.Array, words: pa.Array, row: np.ndarray, word: np.ndarray
     ``row`` and ``word`` give the place and word of each count ``n``; ``doc_row`` says to which
     of these counts each entry of ``doc`` belongs.
     """
-    key = word.astype(np.int64) * len(places) + row
+    # rows of one place stand together, which compresses well in a shuffle
+    key = row.astype(np.int64) * len(words) + word
     keys, group = np.unique(key, return_inverse=True)
     total = np.bincount(group, n, len(keys)).astype(np.int64)
     enough = np.bincount(group, many, len(keys)) > 0
@@ -50,9 +51,9 @@ def _merged(places: pa.Array, words: pa.Array, row: np.ndarray, word: np.ndarray
     owner, doc = owner[new], doc[new]
     enough |= np.bincount(owner, minlength=len(keys)) >= min_docs
     listed = ~enough[owner]
-    place = places.take(pa.array(keys % len(places)))
+    place = places.take(pa.array(keys // max(len(words), 1)))
     return pa.RecordBatch.from_arrays(
-        [place.field("lang"), place.field("source"), words.take(pa.array(keys // len(places))),
+        [place.field("lang"), place.field("source"), words.take(pa.array(keys % max(len(words), 1))),
          pa.array(total), pa.array(enough),
          list_array(pa.array(doc[listed]), np.bincount(owner[listed], minlength=len(keys)))],
         names=["lang", "source", name, "n", "many", "docs"])
