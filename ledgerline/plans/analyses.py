@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.hours import open_in_week, weekly_ranges
 from ledgerline.operators.ranking import top_k
-from ledgerline.session import cut_lineage
+from ledgerline.session import job_folder, reused
 from ledgerline.sources.files import write_csv
 
 # --- population -------------------------------------------------------------------
@@ -92,7 +92,8 @@ def address_postcode(address: Column) -> Column:
 
 
 def institution_population(
-    institutions: DataFrame, postcodes: DataFrame, census: DataFrame, kind: str = "Institution"
+    institutions: DataFrame, postcodes: DataFrame, census: DataFrame, kind: str = "Institution",
+    spread: int = 16,
 ) -> DataFrame:
     """County and county population for each institution, through its postcode.
 
@@ -100,15 +101,21 @@ def institution_population(
     several rows, repeated postcode rows give one.  If the census lists a county
     more than once, its largest population counts; a county missing from it keeps
     a null population.
+
+    Postcodes are few, and one can hold most institutions.  Each postcode's
+    institutions are therefore dealt to ``spread`` tasks, and its counties are
+    sent to all of them.
     """
     inst = institutions.filter(F.col("kind") == kind).select(
         "id", address_postcode(F.col("address")).alias("postcode")
     )
     zips = postcodes.select(F.col("zip").cast("string").alias("postcode"), "county").distinct()
     people = census.groupBy("county").agg(F.max("population").alias("population"))
+    places = zips.join(people, "county", "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    share = F.pmod(F.xxhash64("id"), F.lit(spread)).cast("int")
     return (
-        inst.join(zips, "postcode")
-        .join(people, "county", "left")
+        inst.withColumn("_share", share).join(places, ["postcode", "_share"])
         .select("id", "postcode", F.col("county").cast("bigint"), F.col("population").cast("bigint"))
     )
 
@@ -128,6 +135,14 @@ FLAT_FACILITY_SCHEMA = (
     "X double, Y double"
 )
 
+# Declared layout of the nested facility feed.
+NESTED_FACILITY_SCHEMA = (
+    "datasetid string, fields struct<id string, premise_name string, premise_address1 string, "
+    "premise_address2 string, premise_city string, premise_state string, premise_zip string, "
+    "premise_phone string, opening_date string, closing_date string, type_description string, "
+    "geolocation array<double>>"
+)
+
 
 def _facility_types(df: DataFrame) -> DataFrame:
     casts = {
@@ -202,6 +217,12 @@ def facility_unify(flat: DataFrame, nested: DataFrame) -> DataFrame:
 
 # --- invoices and shipments -------------------------------------------------------
 
+# Declared layout of the invoice documents.
+INVOICE_SCHEMA = (
+    "invoice_id bigint, accountId string, totalPaymentDue struct<price double, priceCurrency string>, "
+    "referencesOrder array<struct<orderedItem struct<`@type` string, description string, name string>>>"
+)
+
 
 def invoice_amounts(invoices: DataFrame, id_col: str = "invoice_id") -> DataFrame:
     """The invoice id and every field of its amount-due structure as columns."""
@@ -248,9 +269,9 @@ def export_shipment_lines(shipments: DataFrame, path: str) -> dict[str, int]:
     Returns the side report: book lines and shipment documents, counted
     separately in one aggregate.
     """
-    shipments = cut_lineage(shipments)  # read twice, made once
-    write_csv(shipment_lines(shipments), path)
-    counts = shipment_counts(shipments).first()
+    with reused(shipments) as shipments:  # read twice, made once
+        write_csv(shipment_lines(shipments), path)
+        counts = shipment_counts(shipments).first()
     return {"lines": counts["lines"], "shipments": counts["shipments"]}
 
 
@@ -311,16 +332,20 @@ def top_rated_counts(books: DataFrame, mode: str = "plain", min_rating: int = 5)
     """Counts of top-rated books by author and by year.
 
     ``mode`` 'cached' keeps the filtered books in memory for both counts;
-    'checkpointed' writes them to the shared checkpoint folder and cuts the
-    lineage.  All modes give the same rows.
+    'written' keeps them in the shared checkpoint folder.  Both write the
+    counts and then release the books.  All modes give the same rows.
     """
+    spark = books.sparkSession
     top = books.filter(F.col("rating") >= min_rating).select("author", "year")
-    if mode == "cached":
-        top = top.cache()
-    elif mode == "checkpointed":
-        top = cut_lineage(top)
-    elif mode != "plain":
-        raise ValueError(f"unknown mode {mode!r}")
+    if mode == "plain":
+        return _author_and_year_counts(top)
+    folder = job_folder(spark, "top_rated_counts")
+    with reused(top, mode) as top:
+        _author_and_year_counts(top).write.parquet(folder)
+    return spark.read.schema("dimension string, value string, count bigint").parquet(folder)
+
+
+def _author_and_year_counts(top: DataFrame) -> DataFrame:
     by_author = top.groupBy(F.col("author").alias("value")).agg(F.count(F.lit(1)).alias("count"))
     by_year = top.groupBy(F.col("year").cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("count")

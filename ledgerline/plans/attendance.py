@@ -1,16 +1,13 @@
 """School attendance: unify the three daily feeds and report enrolment and absence.
 
-The feeds come in two layouts and two date formats.  Each feed is parsed
-with its own format and the feeds are stacked by column name, so a layout
-difference can never shift values into the wrong column.  Every report
+The feeds come in two layouts and two date formats and are stored in one
+table.  It is read once, and each row is parsed with the format of its feed.  Every report
 aggregates with Spark's partial (map-side) aggregation, so the shuffle
 carries one row per school and year per task, not the daily rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,46 +26,6 @@ FEED_FORMATS = {
     "daily_2018": ("yyyyMMdd", "2018"),
 }
 
-UNIFIED_COLUMNS = ["school", "date", "school_year", "enrolled", "present", "absent", "released"]
-
-
-def split_feeds(attendance: DataFrame) -> dict[str, DataFrame]:
-    """Route a combined attendance table back to one frame per source feed.
-
-    A feed without a school-year column loses it here, as in its own file.
-    """
-    feeds = {}
-    for name, (_, fixed_year) in FEED_FORMATS.items():
-        part = attendance.filter(F.col("feed") == name).drop("feed")
-        if fixed_year is not None:
-            part = part.drop("school_year")
-        feeds[name] = part
-    return feeds
-
-
-def parse_feed(feed: DataFrame, date_format: str, fixed_year: str | None) -> DataFrame:
-    """Parse one feed: its own date format, and the four-character school year."""
-    year = F.lit(fixed_year) if fixed_year is not None else F.substring("school_year", 1, 4)
-    return feed.select(
-        F.col("school").cast("string").alias("school"),
-        F.try_to_date(F.col("date").cast("string"), date_format).alias("date"),
-        year.cast("string").alias("school_year"),
-        F.col("enrolled").cast("int").alias("enrolled"),
-        F.col("present").cast("int").alias("present"),
-        F.col("absent").cast("int").alias("absent"),
-        F.col("released").cast("int").alias("released"),
-    )
-
-
-def unify_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Parse each feed with its format and stack them by column name."""
-    out = None
-    for name, frame in feeds.items():
-        date_format, fixed_year = FEED_FORMATS[name]
-        parsed = parse_feed(frame, date_format, fixed_year)
-        out = parsed if out is None else out.unionByName(parsed)
-    return out.select(*UNIFIED_COLUMNS)
-
 
 def unified_attendance(attendance: DataFrame) -> DataFrame:
     """Every attendance row, repeats kept, with parsed date and school year.

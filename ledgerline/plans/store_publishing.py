@@ -7,6 +7,8 @@ import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,21 +77,43 @@ def film_catalogue(films: DataFrame, film_actor: DataFrame, actors: DataFrame,
                               "array<struct<store_id:int,copies:bigint>>"))}))
 
 
-def _json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Put the documents of a partition into one JSON array."""
-    before = "["
-    for batch in batches:
-        for document in batch["value"]:
-            yield pd.DataFrame({"value": [before + document]})
-            before = ","
-    yield pd.DataFrame({"value": ["]" if before == "," else "[]"]})
-
-
-def write_documents(df: DataFrame, path: str) -> None:
-    """Write rows as indented JSON documents, one array of documents per file."""
+def _json_arrays(per_file: int):
+    """Put every ``per_file`` documents of a partition into a JSON array of their own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lines(texts: pa.Array, file: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [texts, pa.array([file] * len(texts), pa.int32())], names=["value", "file"])
+
+        written = 0
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                file, place = divmod(written, per_file)
+                texts = batch.column("value").slice(at, per_file - place)
+                marks = pa.array(["," if place + i else "[" for i in range(len(texts))])
+                yield lines(pc.binary_join_element_wise(marks, texts, ""), file)
+                at, written = at + len(texts), written + len(texts)
+                if written % per_file == 0:
+                    yield lines(pa.array(["]"]), file)
+        if written % per_file:
+            yield lines(pa.array(["]"]), written // per_file)
+    return run
+
+
+def write_documents(df: DataFrame, path: str, per_file: int = 10_000) -> None:
+    """Write rows as indented JSON documents, in files of one array with ``per_file`` at most.
+
+    A file of documents that span lines is read by one task, so its size is bounded.
+    """
     pretty = {"pretty": "true", "ignoreNullFields": "false"}
     (df.select(F.to_json(F.struct(*df.columns), pretty).alias("value"))
-     .mapInPandas(_json_arrays, "value string").write.text(path))
+     .mapInArrow(_json_arrays(per_file), "value string, file int")
+     .write.partitionBy("file").text(path))
+
+
+def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows from the documents below ``path``."""
+    return spark.read.schema(schema).option("multiLine", True).json(path).drop("file")
 
 
 def film_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +121,7 @@ def film_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_folder(spark, "film_catalogue")
     write_documents(film_catalogue(*(read_table(spark, tables_dir, t) for t in (
         "films", "film_actor", "actors", "inventory"))), path)
-    return spark.read.schema(CATALOGUE).option("multiLine", True).json(path)
+    return read_documents(spark, path, CATALOGUE)
 
 
 # --- renters of an acquired chain -------------------------------------------------

@@ -9,9 +9,14 @@ data with it.  The library never invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# folders given out by this process, the only ones that it may remove
+_own_folders: set[str] = set()
+
 
 # Settings the jobs are designed for; pass them to the session builder.
 RECOMMENDED_SETTINGS = {
@@ -29,6 +34,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # timestamps in the tables carry no zone
     "spark.sql.session.timeZone": "UTC",
+    # remove a checkpoint once nothing refers to it any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Windows-1252 and other Java charsets for legacy CSV files
     "spark.sql.legacy.javaCharsets": "true",
 }
@@ -50,7 +57,46 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/ledgerline/{job}/{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_job_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``job_folder`` gave out in this process, once it is no longer read."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _own_folders.discard(folder)
+
+
+@contextmanager
+def reused(df: DataFrame, how: str = "written") -> Iterator[DataFrame]:
+    """Compute ``df`` once for several uses within a block, and release it at the end.
+
+    ``written`` keeps it as Parquet in the shared folder, which survives lost executors;
+    ``cached`` keeps it with the executors; ``plain`` computes it for each use.  What is made
+    from it must be written or collected before the block ends.
+    """
+    spark = df.sparkSession
+    if how == "plain":
+        yield df
+    elif how == "cached":
+        df = df.cache()
+        try:
+            yield df
+        finally:
+            df.unpersist()
+    elif how == "written":
+        folder = job_folder(spark, "reused")
+        try:
+            df.write.parquet(folder)
+            yield spark.read.schema(df.schema).parquet(folder)
+        finally:
+            remove_job_folder(spark, folder)
+    else:
+        raise ValueError(f"unknown way to reuse a table: {how!r}")
 
 
 def side_table(df: DataFrame, name: str) -> DataFrame:

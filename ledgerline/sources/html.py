@@ -1,8 +1,8 @@
 """Extract the rows of one HTML table from stored pages, inside Spark tasks.
 
 Pages are parsed with the standard library's tolerant ``html.parser`` in a
-``mapInPandas`` step: each task parses its own pages in Arrow batches, so
-the work spreads over the cluster and nothing passes through the driver.
+``mapInArrow`` step: each task parses its own pages, one at a time and only
+up to the end of the table, and nothing passes through the driver.
 End tags of cells and rows may be omitted, as HTML allows.
 """
 
@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # elements without content or end tag
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -25,6 +27,14 @@ RECORD_SCHEMA = (
     "page_id bigint, url string, title string, prize_codes string, prize_order string, "
     "row_position int"
 )
+_FIELDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("title", pa.string()),
+                     ("prize_codes", pa.string()), ("prize_order", pa.string()),
+                     ("row_position", pa.int32())])
+RECORDS = 10_000  # records that a task hands over at once
+
+
+class _TableEnd(Exception):
+    """The wanted table is complete; the rest of the page does not matter."""
 
 
 class _TableRows(HTMLParser):
@@ -98,7 +108,7 @@ class _TableRows(HTMLParser):
                 self.depth -= 1
             else:
                 self._close_row()
-                self.inside = False
+                raise _TableEnd
             return
         if self.depth:
             return
@@ -129,9 +139,14 @@ def table_records(html: str, table_id: str) -> list[tuple[str, str, str | None,
     whole text with white space collapsed; order is the third cell's text.
     Rows with an empty title or empty codes are skipped.
     """
+    if table_id not in html and "&" not in html:  # the id may be written with references
+        return []
     parser = _TableRows(table_id)
-    parser.feed(html)
-    parser.close()
+    try:
+        parser.feed(html)
+        parser.close()
+    except _TableEnd:
+        pass
     out = []
     position = 0
     for row in parser.rows:
@@ -154,17 +169,17 @@ def extract_table_records(pages: DataFrame, table_id: str) -> DataFrame:
     give no rows.
     """
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for page_id, url, html in zip(*batch.columns, strict=True):
+            for record in table_records(html.as_py() or "", table_id):
+                yield (page_id.as_py(), url.as_py(), *record)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
-                if html is None:
-                    continue
-                for title, codes, order, pos in table_records(html, table_id):
-                    out.append((page_id, url, title, codes, order, pos))
-            yield pd.DataFrame(
-                out,
-                columns=["page_id", "url", "title", "prize_codes", "prize_order", "row_position"],
-            ).astype({"page_id": "int64", "row_position": "int32"})
-
-    return pages.select("page_id", "url", "html").mapInPandas(parse, RECORD_SCHEMA)
+            found = records(batch)
+            while rows := list(islice(found, RECORDS)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _FIELDS, strict=True)],
+                    schema=_FIELDS)
+
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, RECORD_SCHEMA)

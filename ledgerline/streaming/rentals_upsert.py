@@ -35,8 +35,7 @@ def current_state(spark: SparkSession, target: str, upto: int | None = None) ->
     ]
     last = snap_ids[-1] if snap_ids else -1
     logs = batch_log.read_log(
-        spark, f"{target}/log", RENTAL_SCHEMA, None if upto is None else upto + 1
-    ).filter(F.col("batch") > last)
+        spark, f"{target}/log", RENTAL_SCHEMA, None if upto is None else upto + 1, after=last)
     parts = logs.select(*COLUMNS)
     if snap_ids:
         snap = spark.read.schema(RENTAL_SCHEMA).parquet(f"{target}/snapshot/batch={last}")

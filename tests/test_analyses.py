@@ -121,7 +121,7 @@ def test_top_rated_modes_agree(spark):
     books = generated_books(spark, 10000)
     plain = sorted(A.top_rated_counts(books, "plain").collect())
     assert plain == sorted(A.top_rated_counts(books, "cached").collect())
-    assert plain == sorted(A.top_rated_counts(books, "checkpointed").collect())
+    assert plain == sorted(A.top_rated_counts(books, "written").collect())
     assert sum(r["count"] for r in plain if r.dimension == "year") == books.filter("rating >= 5").count()
     with pytest.raises(ValueError):
         A.top_rated_counts(books, "other")
