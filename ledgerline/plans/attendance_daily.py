@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import job_folder, side_table
@@ -52,6 +52,29 @@ def attendance_daily_load_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def attendance_unusual_days(attendance: DataFrame, days: int = 20, spreads: float = 3.0) -> DataFrame:
+    """Days on which a far larger share of a school's pupils was absent than usual.
+
+    A day is compared with the mean of the school's ``days`` days before it, and is unusual if
+    its share of absent pupils is more than ``spreads`` standard deviations above.  Days without
+    both counts are left out first.  A school has one row a day, so its window stays small.
+    """
+    daily = daily_attendance(dated_rows(attendance)).where("absent IS NOT NULL AND enrolled > 0")
+    before = Window.partitionBy("school").orderBy("date").rowsBetween(-days, -1)
+    share = F.col("share")
+    judged = daily.select("school", "date", (F.col("absent") / F.col("enrolled")).alias("share")).select(
+        "school", "date", "share", F.avg(share).over(before).alias("usual"),
+        F.stddev_pop(share).over(before).alias("spread"), F.count(share).over(before).alias("n"))
+    # the small margin keeps rounding errors from making a constant share unusual
+    return judged.where((F.col("n") == days)
+                        & (share > F.col("usual") + spreads * F.col("spread") + 0.000001)).select(
+        "school", "date", "share", "usual")
+
+
+def attendance_unusual_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attendance_unusual_days(read_table(spark, tables_dir, "attendance"))
+
+
 DAILY_ATTENDANCE_SQL = """
 WITH rows AS (
   SELECT *, CASE feed WHEN 'historical_2006_2015' THEN 0 WHEN 'historical_2015_2018' THEN 1
@@ -72,3 +95,12 @@ SELECT school, day AS date,
        enrolled, present, absent, released, feed, disagrees
 FROM good QUALIFY row_number() OVER (PARTITION BY school, day ORDER BY rank DESC) = 1
 """
+
+UNUSUAL_DAYS_SQL = f"""
+WITH d AS (SELECT school, date, absent / enrolled AS share FROM ({DAILY_ATTENDANCE_SQL}) a
+           WHERE absent IS NOT NULL AND enrolled > 0),
+j AS (SELECT school, date, share, avg(share) OVER w AS usual, stddev_pop(share) OVER w AS spread,
+             count(*) OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY school ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT school, date, share, usual FROM j WHERE n = 20 AND share > usual + 3 * spread + 0.000001
+"""

@@ -131,13 +131,14 @@ class _TableRows(HTMLParser):
             self._close_row()
 
 
-def table_records(html: str, table_id: str) -> list[tuple[str, str, str | None, int]]:
+def table_records(html: str, table_id: str, keep_empty: bool = False
+                  ) -> list[tuple[str, str, str | None, int]]:
     """(title, codes, order, position) for each data row of the table.
 
     Data rows are rows with ``td`` cells, numbered from 1.  The title is the
     first direct text node of the first cell; codes are the second cell's
     whole text with white space collapsed; order is the third cell's text.
-    Rows with an empty title or empty codes are skipped.
+    Rows with an empty title or empty codes are skipped unless ``keep_empty`` is set.
     """
     if table_id not in html and "&" not in html:  # the id may be written with references
         return []
@@ -157,13 +158,13 @@ def table_records(html: str, table_id: str) -> list[tuple[str, str, str | None,
         title = cells[0]["direct"][0].strip() if cells and cells[0]["direct"] else ""
         codes = _SPACE.sub(" ", "".join(cells[1]["text"])).strip() if len(cells) > 1 else ""
         order = "".join(cells[2]["text"]).strip() if len(cells) > 2 else ""
-        if title and codes:
+        if keep_empty or (title and codes):
             out.append((title, codes, order or None, position))
     return out
 
 
-def extract_table_records(pages: DataFrame, table_id: str) -> DataFrame:
-    """One record per data row of table ``table_id`` in each page.
+def extract_table_records(pages: DataFrame, table_id: str, keep_empty: bool = False) -> DataFrame:
+    """One record per data row of table ``table_id`` in each page (see ``table_records``).
 
     ``pages`` needs columns page_id, url and html.  Pages without the table
     give no rows.
@@ -171,7 +172,7 @@ def extract_table_records(pages: DataFrame, table_id: str) -> DataFrame:
 
     def records(batch: pa.RecordBatch) -> Iterator[tuple]:
         for page_id, url, html in zip(*batch.columns, strict=True):
-            for record in table_records(html.as_py() or "", table_id):
+            for record in table_records(html.as_py() or "", table_id, keep_empty):
                 yield (page_id.as_py(), url.as_py(), *record)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
