@@ -1,6 +1,6 @@
 """Extract the rows of one HTML table from stored pages, inside Spark tasks.
 
-Pages are parsed with the standard library's tolerant ``html.parser`` in a
+Pages are cut into tags and text by one regular expression in a
 ``mapInArrow`` step: each task parses its own pages, one at a time and only
 up to the end of the table, and nothing passes through the driver.
 End tags of cells and rows may be omitted, as HTML allows.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from itertools import islice
 
 import pyarrow as pa
@@ -37,7 +37,16 @@ class _TableEnd(Exception):
     """The wanted table is complete; the rest of the page does not matter."""
 
 
-class _TableRows(HTMLParser):
+# a comment, a declaration, a tag with its attributes, or text; possessive, so it never goes back
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|([^<]++|<)""", re.DOTALL)
+_ID = re.compile(r"""(?:^|[\s"'/])id\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# elements whose content is text up to their end tag
+_RAW = {tag: re.compile(f"</{tag}[\\s/>]", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+
+
+class _TableRows:
     """Collects, for the table with a given id, each row's cells.
 
     A cell keeps its direct text nodes and its full text (``br`` counts as
@@ -45,16 +54,37 @@ class _TableRows(HTMLParser):
     """
 
     def __init__(self, table_id: str):
-        super().__init__(convert_charrefs=True)
         self.table_id = table_id
         self.depth = 0  # nesting depth of tables inside the target table
         self.inside = False
-        self.found = False
         self.rows: list[list[dict]] = []
         self.row: list[dict] | None = None
         self.cell: dict | None = None
         self.cell_depth = 0  # element depth inside the current cell
 
+    def read(self, html: str) -> None:
+        """Go through the page as far as the end of the table."""
+        at = 0
+        while token := _TOKEN.match(html, at):
+            end, tag, attributes, text = token.groups()
+            at = token.end()
+            if text is not None:
+                if self.cell is not None:
+                    self._text(unescape(text))
+            elif tag is not None:
+                tag = tag.lower()
+                if end:
+                    self._end(tag)
+                else:
+                    self._start(tag, attributes)
+                    if tag in _RAW:
+                        close = _RAW[tag].search(html, at)
+                        raw, at = html[at:close.start() if close else None], close.start() if close else len(html)
+                        if self.cell is not None:
+                            self._text(raw)
+        if self.inside:
+            self._close_row()
+
     def _close_cell(self):
         if self.cell is not None and self.row is not None:
             self.row.append(self.cell)
@@ -67,12 +97,12 @@ class _TableRows(HTMLParser):
             self.rows.append(self.row)
         self.row = None
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag, attributes):
         if tag == "table":
             if self.inside:
                 self.depth += 1
-            elif not self.found and dict(attrs).get("id") == self.table_id:
-                self.inside = self.found = True
+            elif (found := _ID.search(attributes)) and unescape("".join(found.groups(""))) == self.table_id:
+                self.inside = True
             return
         if not self.inside:
             return
@@ -94,13 +124,7 @@ class _TableRows(HTMLParser):
             elif tag not in _VOID:
                 self.cell_depth += 1
 
-    def handle_startendtag(self, tag, attrs):
-        if tag == "br" and self.inside and not self.depth and self.cell is not None:
-            self.cell["text"].append(" ")
-        else:
-            self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def _end(self, tag):
         if not self.inside:
             return
         if tag == "table":
@@ -119,16 +143,10 @@ class _TableRows(HTMLParser):
         elif self.cell is not None and tag not in _VOID and self.cell_depth:
             self.cell_depth -= 1
 
-    def handle_data(self, data):
-        if self.inside and self.cell is not None:
-            self.cell["text"].append(data)
-            if self.cell_depth == 0 and not self.depth:
-                self.cell["direct"].append(data)
-
-    def close(self):
-        super().close()
-        if self.inside:
-            self._close_row()
+    def _text(self, data):
+        self.cell["text"].append(data)
+        if self.cell_depth == 0 and not self.depth:
+            self.cell["direct"].append(data)
 
 
 def table_records(html: str, table_id: str, keep_empty: bool = False
@@ -144,8 +162,7 @@ def table_records(html: str, table_id: str, keep_empty: bool = False
         return []
     parser = _TableRows(table_id)
     try:
-        parser.feed(html)
-        parser.close()
+        parser.read(html)
     except _TableEnd:
         pass
     out = []
