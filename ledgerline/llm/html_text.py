@@ -26,7 +26,7 @@ ASIDE_TAGS = {
     "head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form",
     "button", "select", "textarea", "iframe", "svg", "canvas", "object", "dialog", "menu",
 }
-# words in a class, id or role that mark such an element
+# what a class, id or role calls such an element
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
@@ -34,7 +34,14 @@ ASIDE_NAMES = {
     "notice", "notices", "popup", "promo", "promoted", "related", "replies", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# words that say how an element is laid out, not what it is: an "ad-box" is an ad
+LAYOUT_NAMES = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "group",
+    "holder", "icons", "inner", "item", "items", "left", "links", "list", "outer", "panel", "right",
+    "row", "section", "slot", "text", "thread", "top", "unit", "wrap", "wrapper",
+}
 ARTICLE_TAGS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
     "track", "wbr",
@@ -62,14 +69,33 @@ IMPLIED_ENDS = {
     "tr": (CELL_TAGS | {"caption", "tr"}, {"table"}),
     **dict.fromkeys(ROW_GROUP_TAGS, (CELL_TAGS | ROW_GROUP_TAGS | {"caption", "tr"}, {"table"})),
 }
-NAME_PARTS = re.compile(r"[a-z]+")
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
 
 
+def names_of(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """What an element is called: the last word of each class, id and role.
+
+    A "share-price" is a price and "userComments" are comments.  Words for the layout are passed
+    over.  A heading's id only repeats its text.
+    """
+    names = set()
+    for kind, value in attrs:
+        if value and (kind in ("class", "role") or kind == "id" and tag not in HEADINGS):
+            for name in value.split():
+                words = [w.lower() for w in NAME_PARTS.findall(name)]
+                while len(words) > 1 and words[-1] in LAYOUT_NAMES:
+                    words.pop()
+                names.update(words[-1:])
+    return names
+
+
 class PageLines(HTMLParser):
     """Collects ``lines``: text, text outside links, tags, article number and whether aside.
 
-    Marks inside an article belong to it; text outside all articles has number 0.
+    Marks inside an article belong to it; text outside all articles has number 0.  Articles that
+    only a class or id calls "main" have negative numbers; those around a marked article are
+    ``confirmed``.
     """
 
     def __init__(self) -> None:
@@ -78,6 +104,7 @@ class PageLines(HTMLParser):
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._held: Counter[str] = Counter()  # open elements by tag
         self._articles = self._tags = self._linked = 0
+        self.confirmed: set[int] = set()
         self._text: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,11 +120,16 @@ class PageLines(HTMLParser):
         if tag in VOID_TAGS:
             return
         _, article, aside = self._open[-1]
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v
-                 for n in NAME_PARTS.findall(v.lower())}
-        if not article and (tag in ARTICLE_TAGS or "main" in names and tag != "body"):
+        names = names_of(tag, attrs)
+        if tag in ARTICLE_TAGS or ("role", "main") in attrs:
+            if article < 0:
+                self.confirmed.add(article)
+            elif not article:
+                self._articles += 1
+                article = self._articles
+        elif not article and "main" in names and tag != "body":
             self._articles += 1
-            article = self._articles
+            article = -self._articles
         aside = aside or tag in ASIDE_TAGS or (tag not in ("html", "body", *ARTICLE_TAGS)
                                                and not names.isdisjoint(ASIDE_NAMES)
                                                or "comment" in names)
@@ -160,9 +192,11 @@ class PageLines(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line breaks.
 
-    White space inside a block becomes one space.  The regions of a page are the
-    articles it marks, or else what lies between more than two lines of links in a row.  Each
-    that reaches the threshold, as a whole or in one of its lines, is taken whole.
+    White space inside a block becomes one space.  A region is what lies between more than two
+    lines of links in a row; it also ends with an article that the page marks.  Each region that
+    reaches the threshold, as a whole or in one of its lines, is taken whole.  Text outside the
+    marked articles is left out, unless they are marked by a class or id alone and hold the
+    smaller part of the text.
     """
     page = PageLines()
     page.feed(html or "")
@@ -176,18 +210,19 @@ def main_text(html: str | None) -> str:
     ratio = own / tags
     weight = np.convolve(np.ones(len(lines)), SMOOTHING, "full")[3:-3]
     smooth = np.convolve(ratio, SMOOTHING, "full")[3:-3] / weight
-    article = np.array([x[3] for x in lines])
+    article = np.array([-x[3] if x[3] in page.confirmed else x[3] for x in lines])
+    if article.max() <= 0 and own[article < 0].sum() < own[article == 0].sum():
+        article[:] = 0
+    elif article.max() > 0:
+        article = np.maximum(article, 0)
+    article = np.abs(article)
     inside = (article > 0) | (not article.any())
     # a line of links alone is never content, however close it stands to the text
     own_text = inside & ((ratio > 0) | (ratio[inside].max() == 0))
     least = min(smooth.std(), smooth[own_text].max())
     content = own_text & (smooth >= least)
-    if article.any():
-        at = np.flatnonzero(article)
-        parted = np.diff(article[at]) > 0
-    else:
-        at = np.flatnonzero(own_text)
-        parted = np.diff(np.cumsum(~own_text)[at]) > 2
+    at = np.flatnonzero(own_text)
+    parted = (np.diff(np.cumsum(~own_text)[at]) > 2) | (np.diff(article[at]) != 0)
     keep = np.zeros(len(lines), bool)
     for region in np.split(at, np.flatnonzero(parted) + 1):
         begin, end = region[0], region[-1] + 1

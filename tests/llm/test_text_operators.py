@@ -298,6 +298,33 @@ def test_asides_end_where_their_end_tag_is_omitted():
         assert html_text.main_text(f"<article>{page}</article>") == "One\nTwo", page
 
 
+def test_names_are_read_by_their_last_word():
+    body = [f"Sentence {i} of the story, long enough to be read as prose by anyone." for i in range(4)]
+    page = (f'<article><p class="share-price">{body[0]}</p><section id="related-work"><p>{body[1]}</p>'
+            f'</section><h2 id="social">Policy</h2><p>{body[2]}</p><div class="adBox">Buy</div>'
+            f'<div id="userComments"><p>{body[3]}</p></div><div class="siteFooter">(c)</div></article>')
+    assert html_text.main_text(page) == "\n".join([*body[:2], "Policy", body[2]])
+
+
+def test_a_name_alone_does_not_outweigh_the_text():
+    body = [f"Sentence {i} of the story, long enough to be read as prose by anyone." for i in range(8)]
+    story = "".join(f"<p>{b}</p>" for b in body)
+    page = f"<body><div class=main><p>Hi there</p></div><div>{story}</div>"
+    assert html_text.main_text(page).split("\n")[-8:] == body
+    page = f"<body><div class=main-content><h1>Head</h1><article>{story}</article></div>"
+    assert html_text.main_text(page) == "\n".join(["Head", *body])
+    page = f"<body><div><p>Hi there</p></div><div class=main>{story}</div>"
+    assert html_text.main_text(page) == "\n".join(body)
+
+
+def test_menus_inside_an_article_go():
+    body = [f"Sentence {i} of the story, long enough to be read as prose by anyone." for i in range(8)]
+    menu = "<ul>" + "<li><a href=x>Item</a></li>" * 8 + "</ul>"
+    story = [f"<p>{b}</p>" for b in body]
+    page = f"<article>{menu}{''.join(story[:4])}<p><a href=x>Source</a></p>{''.join(story[4:])}{menu}</article>"
+    assert html_text.main_text(page) == "\n".join([*body[:4], "Source", *body[4:]])
+
+
 def test_page_texts_keep_every_row(spark):
     rows = [(1, "u", None, "x"), (1, "u", None, "x"), (2, None, "<p>é</p>", "x")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
