@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -29,7 +30,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_codes(data, starts, ends), firsts
 
 
-def _without_passages(n_words: int, carry: tuple[str, ...]):
+def _without_passages(n_words: int, carry: tuple[str, ...], as_is: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             texts, sizes, runs = [], [], []
@@ -46,23 +47,26 @@ def _without_passages(n_words: int, carry: tuple[str, ...]):
                 sizes.append((len(words), len(words) - len(kept)))
                 runs.append((starts, ends))
             total, removed = np.array(sizes, np.int64).T
+            texts = pa.array(texts, pa.binary()).cast(pa.string())
+            if as_is:
+                texts = pc.if_else(pa.array(removed > 0), texts, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 *(batch.column(c) for c in carry), pa.array(total), pa.array(removed),
+                [batch.column("doc_id"), texts, *(batch.column(c) for c in carry), pa.array(total), pa.array(removed),
                  span_lists(runs)],
                 names=["doc_id", "text", *carry, "n_words", "n_removed", "passages"])
     return run
 
 
 def remove_repeated_passages(documents: DataFrame, n_words: int = 50,
-                             carry: tuple[str, ...] = ()) -> DataFrame:
+                             carry: tuple[str, ...] = (), as_is: bool = False) -> DataFrame:
     """Drop every word in a run of ``n_words`` words that a document with a smaller id has too.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words end at ASCII
     white space and are compared unchanged.  Runs are judged on the input, so what is removed
     does not depend on the order of the work.  Returns one row per document: ``doc_id``,
     ``text`` (the words left, joined by one space), ``n_words``, ``n_removed`` and ``passages``
-    (start and end word of every maximal removed passage), and the columns in ``carry``.  A null text has no words.  Rows
+    (start and end word of every maximal removed passage), and the columns in ``carry``.  With
+    ``as_is``, a text that loses nothing is returned as it was.  A null text has no words.  Rows
     that share a ``doc_id``, or have none, are never matched with each other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", *carry)
@@ -73,7 +77,7 @@ def remove_repeated_passages(documents: DataFrame, n_words: int = 50,
     span = StructType().add("start", "long").add("end", "long")
     schema = (StructType([*rows.schema.fields]).add("n_words", "long").add("n_removed", "long")
               .add("passages", ArrayType(span)))
-    return rows.join(spans, "doc_id", "left").mapInArrow(_without_passages(n_words, carry), schema)
+    return rows.join(spans, "doc_id", "left").mapInArrow(_without_passages(n_words, carry, as_is), schema)
 
 
 def unrepeated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
 from ledgerline.llm.text_arrays import RunHashes, list_array, ragged, slices
+from ledgerline.session import reused
 
 POSITION_BITS = np.uint64((1 << 31) - 1)
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -113,33 +114,36 @@ def repeated_windows(documents: DataFrame, units: Units, length: int, gram: int,
     ``within`` is set, earlier in the same document.  ``compare`` reads documents with their
     open ``ranges`` and gives rows of ``WINDOWS``.
     """
-    regions = stored(documents.mapInArrow(
-        _regions(units, length, gram),
-        "doc_id long, start int, count int, anchor long, region long"), job)
-    if within:
-        repeated = regions.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    else:
-        repeated = (regions.groupBy("anchor")
-                    .agg(F.min("doc_id").alias("p"), F.max("doc_id").alias("q")).where("p < q"))
-    hits = stored(regions.join(stored(repeated.select("anchor"), job), "anchor", "left_semi"), job)
+    regions = documents.mapInArrow(_regions(units, length, gram),
+                                   "doc_id long, start int, count int, anchor long, region long")
+    with reused(regions) as regions:
+        if within:
+            repeated = regions.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        else:
+            repeated = (regions.groupBy("anchor")
+                        .agg(F.min("doc_id").alias("p"), F.max("doc_id").alias("q")).where("p < q"))
+        with reused(repeated.select("anchor")) as repeated:
+            hits = stored(regions.join(repeated, "anchor", "left_semi"), job)
     place = F.struct("doc_id", "start") if within else F.struct("doc_id")
     firsts = stored(hits.groupBy("anchor", "region").agg(F.min(place).alias("first")), job)
-    several = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-                     .select("anchor"), job)
     placed = stored(hits.join(firsts, ["anchor", "region"])
                     .select("doc_id", "start", "count", "anchor",
                             (place > F.col("first")).alias("later")), job)
+    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     ranges = (placed.where("not later").join(several, "anchor", "left_semi").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("ranges")))
-    windows = stored(documents.join(stored(ranges, job), "doc_id")
-                     .select("doc_id", "text", "ranges").mapInArrow(compare, WINDOWS), job)
-    earliest = stored(windows.where("not later").groupBy("anchor", "code")
-                      .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                      .where("first < last").select("anchor", "code", "first"), job)
-    again = (windows.where("not later").join(earliest, ["anchor", "code"])
-             .where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("count")))
+    with reused(ranges) as ranges, reused(
+            documents.join(ranges, "doc_id").select("doc_id", "text", "ranges")
+            .mapInArrow(compare, WINDOWS)) as windows:
+        earliest = (windows.where("not later").groupBy("anchor", "code")
+                    .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first < last").select("anchor", "code", "first"))
+        with reused(earliest) as earliest:
+            again = (windows.where("not later").join(earliest, ["anchor", "code"])
+                     .where(place > F.col("first")).select("doc_id", "start"))
+            again = stored(again.union(windows.where("later").select("doc_id", "start"))
+                           .withColumn("count", F.lit(1)), job)
     return (placed.where("later").select("doc_id", "start", "count").union(again)
-            .union(windows.where("later").select("doc_id", "start", F.lit(1)))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
 
 
