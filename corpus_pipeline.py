@@ -22,7 +22,8 @@ from ledgerline.sources.tables import read_table
 def _others(docs: DataFrame) -> DataFrame:
     """The documents with all columns but id and text in one, which clashes with no new name."""
     names = [c for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *names).alias("others"))
+    # a table of ids and texts alone still needs a field
+    return docs.select("doc_id", "text", F.struct(*(names or [F.lit(0).alias("none")])).alias("others"))
 
 
 def _restored(changed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -48,10 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents that lose nothing keep their text as it is, with its line breaks.
     """
-    cleaned = remove_repeated_passages(
-        _others(docs).withColumn("whole", F.col("text")), carry=("others", "whole"))
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("whole"))
-    changed = _restored(cleaned.withColumn("text", text), docs)
+    changed = _restored(remove_repeated_passages(_others(docs), carry=("others",), as_is=True), docs)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         changed = changed.withColumn("n_chars", F.length("text").cast(kind))
