@@ -24,23 +24,23 @@ def _write(spark, lines) -> str:
     return path
 
 
-def test_broken_documents_are_counted_while_reading(spark):
+def test_broken_documents_are_set_aside(spark):
     # made-up invoices; the second is cut off and the third has a wrong type
     item = {"orderedItem": {"@type": "Service", "description": "d", "name": "n"}}
     path = _write(spark, [json.dumps({"accountId": "1", "referencesOrder": [item, item]}),
                           '{"accountId": "2", "referencesOrder": [', '{"accountId": "3", "referencesOrder": 7}'])
     documents = files.read_json(spark, path, schema=analyses.INVOICE_SCHEMA)
-    sound, counts = files.sound_documents(documents)
+    sound = files.sound_documents(documents)
     assert [tuple(r) for r in analyses.invoice_items(sound).collect()] == [("1", "Service", "d", "n")] * 2
-    assert (counts.get["documents"], counts.get["broken"]) == (3, 2)
-    assert len(documents.where("broken_document is not null").collect()) == 2
+    assert sound.count() == 1 and files.broken_documents(documents).count() == 2
+    assert all('"accountId"' in r.broken_document for r in files.broken_documents(documents).collect())
 
 
 def test_empty_feeds_give_no_rows(spark):
     path = _write(spark, [])
-    sound, _ = files.sound_documents(files.read_json(spark, path, schema=analyses.INVOICE_SCHEMA))
+    sound = files.sound_documents(files.read_json(spark, path, schema=analyses.INVOICE_SCHEMA))
     assert analyses.invoice_items(sound).count() == 0
-    nested, _ = files.sound_documents(
+    nested = files.sound_documents(
         files.read_json(spark, path, schema=analyses.NESTED_FACILITY_SCHEMA))
     assert analyses.facility_normalize_nested(nested, "Durham").count() == 0
 

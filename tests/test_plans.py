@@ -42,7 +42,7 @@ def test_no_python_and_no_pairs(spark, sf001, job):
 
 def test_html_records_use_one_arrow_step(spark, sf001):
     p = plan(lottery.html_prize_records_job(spark, sf001))
-    assert "MapInPandas" in p and "BatchEvalPython" not in p
+    assert "MapInArrow" in p and "BatchEvalPython" not in p
 
 
 def test_current_rentals_is_a_hash_aggregate(spark, sf001):
