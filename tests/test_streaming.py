@@ -8,7 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ledgerline.streaming import payments_revenue, prize_ingest, rentals_upsert
+from ledgerline.streaming import film_revenue, payments_revenue, prize_ingest, rentals_upsert
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -125,6 +125,41 @@ def test_revenue_counts_repeats_once_and_late_rows(spark):
     }
 
 
+def test_film_revenue_in_any_order_of_arrival(spark):
+    root = _scratch()
+    for name in ("payments", "rentals"):
+        os.makedirs(f"{root}/{name}")
+    inventory = spark.createDataFrame([(10, 1), (20, 2), (30, 2)], "inventory_id long, film_id int")
+
+    def pay(name, *rows):
+        _drop(f"{root}/payments", name, [(i, 1, 1, r, a and Decimal(a), T0) for i, r, a in rows],
+              PAY_ARROW)
+
+    def rent(name, *rows):
+        _drop(f"{root}/rentals", name,
+              [(r, T0, copy, 1, None, 1, T0 + dt.timedelta(days=day)) for r, copy, day in rows],
+              RENTAL_ARROW)
+
+    def run():
+        film_revenue.start(spark, f"{root}/payments", f"{root}/rentals", inventory, f"{root}/out",
+                           f"{root}/ckpt", max_files_per_trigger=1).awaitTermination()
+        return {r.film_id: (r.revenue, r.payments)
+                for r in film_revenue.totals(spark, f"{root}/out").collect()}
+
+    # rental 2 has not arrived; payment 1 comes twice; 4 and 5 can never count
+    pay("a.parquet", (1, 1, "2.00"), (2, 2, "3.00"), (4, None, "9.00"), (5, 1, None))
+    pay("b.parquet", (1, 1, "2.00"))
+    rent("a.parquet", (1, 10, 1))
+    assert run() == {1: (Decimal("2.00"), 1)}
+    # after a restart: the waiting rental, a refund, and a copy that nobody owns
+    rent("b.parquet", (2, 20, 1), (3, 99, 1))
+    pay("c.parquet", (1, 1, "2.00"), (6, 2, "-1.00"), (7, 3, "5.00"))
+    assert run() == {1: (Decimal("2.00"), 1), 2: (Decimal("2.00"), 2)}
+    # a later version moves rental 1 to another film, an older one changes nothing
+    rent("c.parquet", (1, 30, 5), (2, 10, 0))
+    assert run() == {2: (Decimal("4.00"), 3)}
+
+
 def test_stored_draws_prune_by_year(spark):
     root = _scratch()
     src = os.path.join(root, "src")
