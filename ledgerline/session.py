@@ -71,6 +71,21 @@ def remove_job_folder(spark: SparkSession, folder: str) -> None:
     _own_folders.discard(folder)
 
 
+def write_result(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as Parquet and remove the shuffle files that only this write needed.
+
+    Spark otherwise keeps them until the driver's garbage collector finds them unused, so a job
+    of many written steps would hold the shuffles of all of them on disk.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(setting, before)
+
+
 @contextmanager
 def reused(df: DataFrame, how: str = "written") -> Iterator[DataFrame]:
     """Compute ``df`` once for several uses within a block, and release it at the end.
@@ -91,7 +106,7 @@ def reused(df: DataFrame, how: str = "written") -> Iterator[DataFrame]:
     elif how == "written":
         folder = job_folder(spark, "reused")
         try:
-            df.write.parquet(folder)
+            write_result(df, folder)
             yield spark.read.schema(df.schema).parquet(folder)
         finally:
             remove_job_folder(spark, folder)
