@@ -16,6 +16,7 @@ No step pairs up the members of a group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -114,37 +115,44 @@ def repeated_windows(documents: DataFrame, units: Units, length: int, gram: int,
     ``within`` is set, earlier in the same document.  ``compare`` reads documents with their
     open ``ranges`` and gives rows of ``WINDOWS``.
     """
+    place = F.struct("doc_id", "start") if within else F.struct("doc_id")
     regions = documents.mapInArrow(_regions(units, length, gram),
                                    "doc_id long, start int, count int, anchor long, region long")
-    with reused(regions) as regions:
-        if within:
-            repeated = regions.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-        else:
-            repeated = (regions.groupBy("anchor")
-                        .agg(F.min("doc_id").alias("p"), F.max("doc_id").alias("q")).where("p < q"))
-        with reused(repeated.select("anchor")) as repeated:
-            hits = stored(regions.join(repeated, "anchor", "left_semi"), job)
-    place = F.struct("doc_id", "start") if within else F.struct("doc_id")
-    firsts = stored(hits.groupBy("anchor", "region").agg(F.min(place).alias("first")), job)
-    placed = stored(hits.join(firsts, ["anchor", "region"])
-                    .select("doc_id", "start", "count", "anchor",
-                            (place > F.col("first")).alias("later")), job)
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    ranges = (placed.where("not later").join(several, "anchor", "left_semi").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("ranges")))
-    with reused(ranges) as ranges, reused(
+    with ExitStack() as tables:
+        with reused(regions) as regions:
+            anchors = regions.groupBy("anchor")
+            if within:
+                repeated = anchors.agg(F.count("*").alias("n")).where("n > 1")
+            else:
+                repeated = (anchors.agg(F.min("doc_id").alias("p"), F.max("doc_id").alias("q"))
+                            .where("p < q"))
+            with reused(repeated.select("anchor")) as repeated:
+                hits = tables.enter_context(
+                    reused(regions.join(repeated, "anchor", "left_semi")))
+        firsts = tables.enter_context(
+            reused(hits.groupBy("anchor", "region").agg(F.min(place).alias("first"))))
+        copies = stored(hits.join(firsts, ["anchor", "region"]).where(place > F.col("first"))
+                        .select("doc_id", "start", "count"), job)
+        several = (firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("anchor"))
+        open_regions = firsts.join(several, "anchor", "left_semi")
+        ranges = tables.enter_context(reused(
+            hits.join(open_regions, ["anchor", "region"]).where(place == F.col("first"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("ranges"))))
+        windows = tables.enter_context(reused(
             documents.join(ranges, "doc_id").select("doc_id", "text", "ranges")
-            .mapInArrow(compare, WINDOWS)) as windows:
-        earliest = (windows.where("not later").groupBy("anchor", "code")
-                    .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first < last").select("anchor", "code", "first"))
-        with reused(earliest) as earliest:
-            again = (windows.where("not later").join(earliest, ["anchor", "code"])
-                     .where(place > F.col("first")).select("doc_id", "start"))
-            again = stored(again.union(windows.where("later").select("doc_id", "start"))
-                           .withColumn("count", F.lit(1)), job)
-    return (placed.where("later").select("doc_id", "start", "count").union(again)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
+            .mapInArrow(compare, WINDOWS)))
+        earliest = tables.enter_context(reused(
+            windows.where("not later").groupBy("anchor", "code")
+            .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+            .where("n > 1").select("anchor", "code", "first")))
+        again = (windows.where("not later").join(earliest, ["anchor", "code"])
+                 .where(place > F.col("first")).select("doc_id", "start"))
+        again = stored(again.union(windows.where("later").select("doc_id", "start"))
+                       .withColumn("count", F.lit(1)), job)
+    return (copies.union(again).groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
 
 
 def covered_units(batch: pa.RecordBatch, row: int, size: int, length: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.session import job_folder
+from ledgerline.session import job_folder, write_result
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -14,5 +14,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     it broadcasts it in a join only when it is below the session's broadcast threshold.
     """
     folder = job_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    write_result(df, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
