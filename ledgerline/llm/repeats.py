@@ -20,7 +20,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
@@ -107,15 +107,9 @@ def window_rows(batch, row, start, anchor, code, later) -> pa.RecordBatch:
         names=["doc_id", "start", "anchor", "code", "later"])
 
 
-def repeated_windows(documents: DataFrame, units: Units, length: int, gram: int,
-                     compare: Callable, within: bool, job: str) -> DataFrame:
-    """Per document with repeats: ``doc_id`` and ``spans``, a list of (start, count) of windows.
-
-    A window is listed if an equal one starts in a document with a smaller ``doc_id`` or, if
-    ``within`` is set, earlier in the same document.  ``compare`` reads documents with their
-    open ``ranges`` and gives rows of ``WINDOWS``.
-    """
-    place = F.struct("doc_id", "start") if within else F.struct("doc_id")
+def _compared_regions(documents: DataFrame, units: Units, length: int, gram: int, within: bool,
+                      place: Column, job: str) -> tuple[DataFrame, DataFrame]:
+    """Regions that repeat an earlier one, and per document the ``ranges`` still to compare."""
     regions = documents.mapInArrow(_regions(units, length, gram),
                                    "doc_id long, start int, count int, anchor long, region long")
     with ExitStack() as tables:
@@ -135,22 +129,33 @@ def repeated_windows(documents: DataFrame, units: Units, length: int, gram: int,
                         .select("doc_id", "start", "count"), job)
         several = (firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
                    .select("anchor"))
-        open_regions = firsts.join(several, "anchor", "left_semi")
-        ranges = tables.enter_context(reused(
-            hits.join(open_regions, ["anchor", "region"]).where(place == F.col("first"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("ranges"))))
-        windows = tables.enter_context(reused(
-            documents.join(ranges, "doc_id").select("doc_id", "text", "ranges")
-            .mapInArrow(compare, WINDOWS)))
-        earliest = tables.enter_context(reused(
-            windows.where("not later").groupBy("anchor", "code")
-            .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-            .where("n > 1").select("anchor", "code", "first")))
-        again = (windows.where("not later").join(earliest, ["anchor", "code"])
-                 .where(place > F.col("first")).select("doc_id", "start"))
-        again = stored(again.union(windows.where("later").select("doc_id", "start"))
-                       .withColumn("count", F.lit(1)), job)
+        ranges = stored(
+            hits.join(firsts.join(several, "anchor", "left_semi"), ["anchor", "region"])
+            .where(place == F.col("first")).groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("ranges")), job)
+    return copies, ranges
+
+
+def repeated_windows(documents: DataFrame, units: Units, length: int, gram: int,
+                     compare: Callable, within: bool, job: str) -> DataFrame:
+    """Per document with repeats: ``doc_id`` and ``spans``, a list of (start, count) of windows.
+
+    A window is listed if an equal one starts in a document with a smaller ``doc_id`` or, if
+    ``within`` is set, earlier in the same document.  ``compare`` reads documents with their
+    open ``ranges`` and gives rows of ``WINDOWS``.
+    """
+    place = F.struct("doc_id", "start") if within else F.struct("doc_id")
+    copies, ranges = _compared_regions(documents, units, length, gram, within, place, job)
+    with reused(documents.join(ranges, "doc_id").select("doc_id", "text", "ranges")
+                .mapInArrow(compare, WINDOWS)) as windows:
+        earliest = (windows.where("not later").groupBy("anchor", "code")
+                    .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("anchor", "code", "first"))
+        with reused(earliest) as earliest:
+            again = (windows.where("not later").join(earliest, ["anchor", "code"])
+                     .where(place > F.col("first")).select("doc_id", "start"))
+            again = stored(again.union(windows.where("later").select("doc_id", "start"))
+                           .withColumn("count", F.lit(1)), job)
     return (copies.union(again).groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
 
