@@ -98,6 +98,24 @@ def forward_backward(scores: np.ndarray, edges: np.ndarray, transitions: np.ndar
     return marginal, expected
 
 
+def word_probabilities(scores: np.ndarray, edges: np.ndarray, transitions: np.ndarray,
+                       piece: int = 1024, overlap: int = 64) -> np.ndarray:
+    """Label probabilities of every word, with long texts cut into pieces that advance together.
+
+    Each piece also sees ``overlap`` words on both sides.  A word's influence fades with every
+    step, so at that distance the cut no longer shows.
+    """
+    pieces = -(-np.diff(edges) // piece)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    begin = edges[text] + piece * ragged(np.zeros(len(pieces), np.int64), pieces)
+    end = np.minimum(begin + piece, edges[text + 1])
+    first = np.maximum(begin - overlap, edges[text])
+    sizes = np.minimum(end + overlap, edges[text + 1]) - first
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    found, _ = forward_backward(scores[ragged(first, sizes)], cuts, transitions)
+    return found[ragged(cuts[:-1] + begin - first, end - begin)]
+
+
 def train(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int,
           rounds: int = 25, rate: float = 0.3) -> tuple[np.ndarray, np.ndarray]:
     """Fit feature weights and transitions to texts whose words all have the text's label.
@@ -170,8 +188,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, per_language:
                                  & (len(languages) > 0))
             names, score = np.full(batch.num_rows, "und", object), np.zeros(batch.num_rows)
             if len(has):
-                found, _ = forward_backward(words.scores(weights)[words.word], words.edges,
-                                            transitions)
+                found = word_probabilities(words.scores(weights)[words.word], words.edges,
+                                           transitions)
                 sums = np.concatenate([np.zeros((1, len(languages))), np.cumsum(found, 0)])
                 mean = (sums[words.edges[has + 1]] - sums[words.edges[has]]) / sizes[has, None]
                 names[has] = languages[mean.argmax(1)]

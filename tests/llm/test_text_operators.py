@@ -380,3 +380,14 @@ def test_forward_backward_matches_all_paths():
                             + sum(step[i, j] for i, j in zip(path, path[1:], strict=False)))
             want[range(b - a), path] += weight
         assert np.allclose(got[a:b], want / want.sum(1, keepdims=True))
+
+
+def test_long_texts_in_pieces_match_whole_ones():
+    rng = np.random.default_rng(3)
+    sizes = np.array([0, 1, 49, 50, 51, 0, 100, 1234, 0])
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    scores = rng.normal(size=(edges[-1], 4)) * 2
+    transitions = np.eye(4) * 2
+    whole, _ = language.forward_backward(scores, edges, transitions)
+    cut = language.word_probabilities(scores, edges, transitions, piece=50, overlap=64)
+    assert cut.shape == whole.shape and np.abs(cut - whole).max() < 1e-6
