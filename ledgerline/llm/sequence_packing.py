@@ -55,6 +55,9 @@ def _pieces(source: str, end: int, size: int):
                  pa.array(piece * size), pa.array(length), pa.array(crc, pa.int64()),
                  pa.array(np.full(len(row), task, np.int32)), pa.array(number)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"])
+        # the process lives on and may next do work that needs the memory
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
     return run
 
 

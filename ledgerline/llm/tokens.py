@@ -16,6 +16,8 @@ from ledgerline.llm.text_arrays import IS_SPACE, LOWER_ASCII, ragged, word_spans
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
+#: Words to encode at once: the tokenizer's answer takes far more memory than the ids in it.
+LEARNT_WORDS = 10_000
 #: Bytes of text to encode at once: a word is looked up once in each slice.
 SLICE = 4 << 20
 #: A control character that stands between words while they are encoded together.
@@ -49,7 +51,7 @@ class WordEncoder:
         self._by_part = self._by_word and self._same(string.ascii_uppercase,
                                                      string.ascii_lowercase) and all(
             self._same(w + p + w, w, p, w) for p in PUNCTUATION for w in ("ab", "\u00e9"))
-        self._clear()
+        self.forget()
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -57,7 +59,8 @@ class WordEncoder:
     def _same(self, text: str, *parts: str) -> bool:
         return self._encode(text) == [i for part in parts for i in self._encode(part)]
 
-    def _clear(self) -> None:
+    def forget(self) -> None:
+        """Empty the cache, which takes about 170 bytes per word."""
         self._index: dict[bytes, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._edges = np.zeros(1 << 16, np.int64)
@@ -75,11 +78,12 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         mark = MARK.encode()
         together = [w for w in words if mark not in w] if self._mark is not None else []
-        if together:
-            text = f" {MARK} ".join(b"\n".join(together).decode().split("\n"))
+        for first in range(0, len(together), LEARNT_WORDS):
+            some = together[first:first + LEARNT_WORDS]
+            text = f" {MARK} ".join(b"\n".join(some).decode().split("\n"))
             ids = np.array(self._encode(f"{text} {MARK}"), np.uint32)
             ends = np.flatnonzero(ids == self._mark)
-            self._append(together, ids[ids != self._mark], np.diff(ends, prepend=-1) - 1)
+            self._append(some, ids[ids != self._mark], np.diff(ends, prepend=-1) - 1)
         for word in words.difference(together):
             ids = np.array(self._encode(word.decode()), np.uint32)
             self._append([word], ids, np.array([len(ids)]))
@@ -117,7 +121,7 @@ class WordEncoder:
         words = words.dictionary_encode()
         different = words.dictionary.to_pylist()
         if len(self._index) > CACHED_WORDS:
-            self._clear()
+            self.forget()
         new = {w for w in different if w not in self._index}
         if new:
             self._learn(new)

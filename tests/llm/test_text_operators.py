@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -391,3 +392,25 @@ def test_long_texts_in_pieces_match_whole_ones():
     whole, _ = language.forward_backward(scores, edges, transitions)
     cut = language.word_probabilities(scores, edges, transitions, piece=50, overlap=64)
     assert cut.shape == whole.shape and np.abs(cut - whole).max() < 1e-6
+
+
+def test_packing_leaves_no_words_in_memory(spark, monkeypatch):
+    class Task:
+        def partitionId(self):
+            return 0
+
+    monkeypatch.setattr(sequence_packing.TaskContext, "get", Task)
+    source = tokens.tokenizer_json()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two three", "two words"]})
+    pieces = list(sequence_packing._pieces(source, 1, 4096)(iter([batch])))
+    assert sum(p.num_rows for p in pieces) == 2
+    assert not tokens.word_encoder(source)._index
+
+
+def test_many_new_words_are_encoded_in_groups(monkeypatch):
+    data = np.frombuffer(" ".join(f"word{i} x{i}y" for i in range(50)).encode(), np.uint8)
+    edges = np.array([0, len(data)])
+    whole, _ = tokens.WordEncoder(tokens.tokenizer_json()).encode(data, edges)
+    monkeypatch.setattr(tokens, "LEARNT_WORDS", 7)
+    groups, _ = tokens.WordEncoder(tokens.tokenizer_json()).encode(data, edges)
+    assert groups.tolist() == whole.tolist()
