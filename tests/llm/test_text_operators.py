@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import (
     decontamination, html_text, language, near_duplicates, quality, repeated_passages,
-    sequence_packing, suffix_dedup, token_store, tokens, vector_search,
+    repeats, sequence_packing, suffix_dedup, token_store, tokens, vector_search,
 )
 from ledgerline.session import job_folder
 
@@ -96,6 +96,19 @@ def test_repeated_passages_match_all_windows(documents, texts, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_line_repeated_in_a_document_is_compared_once(spark):
+    # made-up texts: one line over and over, with words of their own around it
+    line = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([f"a{i}", *line * 20, f"z{i}"])) for i in range(4)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows]})
+    regions = pa.Table.from_batches(repeats._regions(repeated_passages._words, 50, 20, False)([batch]))
+    keys = list(zip(*(regions[c].to_pylist() for c in ("doc_id", "anchor", "region")), strict=True))
+    assert len(keys) == len(set(keys)) < sum(map(len, regions["start"].to_pylist())) / 5
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeated_passages.remove_repeated_passages(documents).collect()
+    assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"a{i} z{i}" for i in range(1, 4)}
+
+
 def test_repeated_bytes_match_all_strings(documents, texts, empty):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
