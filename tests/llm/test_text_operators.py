@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import (
@@ -109,6 +110,20 @@ def test_line_repeated_in_a_document_is_compared_once(spark):
     assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"a{i} z{i}" for i in range(1, 4)}
 
 
+def test_places_of_a_repeated_line_stay_in_one_row(spark):
+    # made-up texts: one line over and over, which differs in its last word from document 2 on
+    line = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*line, "x" if i < 2 else "y"] * 20)) for i in range(4)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    copies, ranges = repeats._compared_regions(
+        documents, repeated_passages._words, 50, 20, False, F.struct("doc_id"), "repeated_passages")
+    assert 0 < copies.count() <= 20
+    assert 0 < ranges.select(F.explode("ranges")).count() <= 20
+    got = repeated_passages.remove_repeated_passages(documents).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        0: rows[0][1], 1: "", 2: " ".join(["y"] * 20), 3: ""}
+
+
 def test_repeated_bytes_match_all_strings(documents, texts, empty):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
