@@ -140,6 +140,17 @@ def test_repeated_bytes_match_all_strings(documents, texts, empty):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
 
 
+def test_later_places_need_one_shuffle_and_no_join(spark):
+    rows = [(5, 0, 1, 7), (3, 9, 1, 7), (3, 9, 1, 7), (3, 10, 1, 7),  # one window, its first place twice
+            (4, 0, 2, 7), (4, 1, 1, 8)]  # the same code at another anchor, and a window of its own
+    windows = spark.createDataFrame(rows, "doc_id long, start int, anchor long, code long")
+    later = repeats.later_places(windows)
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, later.collect())) == [(3, 10), (5, 0)]
+    assert repeats.later_places(windows.limit(0)).count() == 0
+
+
 def test_suffix_order_is_byte_order():
     rng = random.Random(2)
     data = np.frombuffer(bytes(rng.choices(b"ab", k=30)) * 40 + bytes(rng.choices(b"abc", k=900)),
