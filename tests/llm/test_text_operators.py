@@ -140,6 +140,18 @@ def test_repeated_bytes_match_all_strings(documents, texts, empty):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
 
 
+@pytest.mark.parametrize("within", [True, False])
+def test_a_block_leaves_one_of_its_equal_regions(within):
+    # made-up texts: the same text in eight documents, which come in any order and one of them twice
+    text = " ".join(f"w{i}" for i in range(200))
+    ids = [5, 3, 9, 3, 4, 8, 7, 6, 10]
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text": [text] * len(ids)})
+    units, length = (suffix_dedup._bytes, 100) if within else (repeated_passages._words, 50)
+    regions = pa.Table.from_batches(repeats._regions(units, length, 20, within)([batch])).to_pylist()
+    assert {r["doc_id"] for r in regions if not r["later"]} == {3}
+    assert {r["doc_id"] for r in regions if r["later"]} == {*ids} - {3}
+
+
 def test_later_places_need_one_shuffle_and_no_join(spark):
     rows = [(5, 0, 1, 7), (3, 9, 1, 7), (3, 9, 1, 7), (3, 10, 1, 7),  # one window, its first place twice
             (4, 0, 2, 7), (4, 1, 1, 8)]  # the same code at another anchor, and a window of its own
